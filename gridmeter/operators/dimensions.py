@@ -1,0 +1,31 @@
+"""Joins against dimension tables (device registry, rate card).
+
+A dimension is broadcast only after a bounded check shows it holds at most
+``max_rows`` rows; a larger one is joined by shuffle, where adaptive execution
+can still choose a broadcast at run time from the real sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be sent whole to every task.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def sized(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it passes the size check, unchanged otherwise."""
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+
+
+def join_dimension(
+    facts: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Join ``facts`` to ``dim``, broadcasting ``dim`` only when it is proven small."""
+    return facts.join(sized(dim, max_rows), on=on, how=how)
