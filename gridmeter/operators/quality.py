@@ -81,16 +81,12 @@ def trailing_stats(
 
     stats = block_window(indexed, build, before=history, block_size=block_size)
     judged = (F.col("_n") == history) & (F.col("_nv") == history)
-    mu = F.when(judged, F.col("_mu"))
-    sigma = F.when(judged, F.col("_sd"))
-    return stats.select(
-        "*",
-        mu.alias("mu"),
-        sigma.alias("sigma"),
-    ).withColumn(
-        "z",
-        F.when(F.col("sigma") != 0, (F.col("value") - F.col("mu")) / F.col("sigma")),
-    ).drop("_n", "_nv", "_mu", "_sd", "seq")
+    return (
+        stats.withColumn("mu", F.when(judged, F.col("_mu")))
+        .withColumn("sigma", F.when(judged, F.col("_sd")))
+        .withColumn("z", F.when(F.col("sigma") != 0, (F.col("value") - F.col("mu")) / F.col("sigma")))
+        .drop("_n", "_nv", "_mu", "_sd", "seq")
+    )
 
 
 def rule_spike(

@@ -52,7 +52,7 @@ def running_totals(
     chunk = chunk if chunk is not None else hour_chunk()
     tmp = rows.withColumn("_chunk", chunk)
     for name, expr in totals.items():
-        tmp = tmp.withColumn(f"_v_{name}", expr.cast("long"))
+        tmp = tmp.withColumn(f"_v_{name}", expr)
     local_w = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     for name in totals:
         tmp = tmp.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(local_w))
@@ -74,7 +74,7 @@ def with_sequence_index(
     rows: DataFrame, key: str = "device_id", order: list[Column] | None = None, name: str = "seq"
 ) -> DataFrame:
     """Add ``name``: the 0-based position of each row in its device's event order."""
-    out = running_totals(rows, key, {name: F.lit(1)}, order)
+    out = running_totals(rows, key, {name: F.lit(1).cast("long")}, order)
     return out.withColumn(name, F.col(name) - 1)
 
 
@@ -108,3 +108,26 @@ def block_window(
     w = Window.partitionBy(key, "_block").orderBy(seq)
     built = build(spread, w)
     return built.where(F.col("_copy.home")).drop("_copy", "_block")
+
+
+def prior_max(
+    rows: DataFrame,
+    key: str,
+    value: str,
+    out: str,
+    order: list[Column],
+    chunk: Column,
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows of the same key strictly before each row.
+
+    As in ``running_totals``, the running maximum is taken inside chunks and
+    combined with the maximum of all earlier chunks from a per-chunk table.
+    """
+    tmp = rows.withColumn("_chunk", chunk)
+    local_w = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    tmp = tmp.withColumn("_local", F.max(value).over(local_w))
+    tops = tmp.groupBy(key, "_chunk").agg(F.max(value).alias("_top"))
+    chunk_w = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select(key, "_chunk", F.max("_top").over(chunk_w).alias("_before"))
+    joined = tmp.join(offsets, [key, "_chunk"])
+    return joined.withColumn(out, F.greatest("_local", "_before")).drop("_chunk", "_local", "_before")

@@ -78,7 +78,7 @@ def parse_batch_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         "line",
         F.from_json(
             F.col("line"),
-            _RAW_BATCH.add("_corrupt", T.StringType()),
+            T.StructType(_RAW_BATCH.fields + [T.StructField("_corrupt", T.StringType())]),
             {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"},
         ).alias("j"),
     )
