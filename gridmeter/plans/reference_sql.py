@@ -22,6 +22,8 @@ def statement(name: str) -> str:
     if not first.startswith("-- uses:"):
         body = text
     ctes = [(SQL_DIR / f"_{u}.sql").read_text().strip() for u in uses]
+    # A body may continue the shared WITH list with CTEs of its own ("__EXTRA__, name AS (...)").
+    body = body.replace("__EXTRA__", "")
     return ("WITH " + ",\n".join(ctes) + "\n" if ctes else "") + body
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import json
 import math
 import os
@@ -20,14 +21,26 @@ def data_dir(name: str) -> str:
     return os.path.join(root, name)
 
 
-def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """Columns and rows of a DuckDB statement over the Parquet tables of ``folder``."""
+    con = _connect(folder)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_canon(v) for v in r) for r in cur.fetchall()]
+
+
+def _connect(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
+    return _connect(folder).execute(sql).df()
 
 
 def _canon(v):
@@ -41,6 +54,8 @@ def _canon(v):
         return _canon(float(v))
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, dict):
         return {k: _canon(x) for k, x in v.items()}
     if hasattr(v, "asDict"):
@@ -110,14 +125,14 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 def compare(spark_df, sql: str, folder: str, ignore: tuple[str, ...] = ()) -> list[str]:
     """Differences between a Spark result and a DuckDB statement, as readable lines."""
     cols, srows = spark_rows(spark_df)
-    ddf = duckdb_frame(sql, folder)
+    dcols, drows = duckdb_rows(sql, folder)
     problems = []
-    if list(ddf.columns) != cols:
-        problems.append(f"columns differ: spark {cols} duckdb {list(ddf.columns)}")
+    if dcols != cols:
+        problems.append(f"columns differ: spark {cols} duckdb {dcols}")
         return problems
     keep = [i for i, c in enumerate(cols) if c not in ignore]
     srows = [tuple(r[i] for i in keep) for r in srows]
-    drows = [tuple(r[i] for i in keep) for r in _rows(ddf, cols)]
+    drows = [tuple(r[i] for i in keep) for r in drows]
     if len(srows) != len(drows):
         problems.append(f"row counts differ: spark {len(srows)} duckdb {len(drows)}")
     srows.sort(key=_sort_key)
