@@ -1,0 +1,30 @@
+"""Every query that has a DuckDB statement returns the same rows as that statement."""
+
+import pytest
+
+import support
+from gridmeter.plans import core, reports
+from gridmeter.plans import reference_sql
+
+NAMES = reference_sql.available()
+
+
+def _job(name):
+    for module in (core, reports):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_on_odd_rows(spark, name):
+    folder = support.data_dir("odd")
+    problems = support.compare(_job(name)(spark, folder), reference_sql.statement(name), folder)
+    assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", ["hourly_billing", "detect_anomalies", "ingest_funnel", "hourly_aggregates"])
+def test_matches_sql_at_small_scale(spark, name):
+    folder = support.data_dir("sf0.01")
+    problems = support.compare(_job(name)(spark, folder), reference_sql.statement(name), folder)
+    assert not problems, "\n".join(problems)
