@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridmeter import schemas
 from gridmeter.functions import ceil_hour, floor_hour, hour_text, python_float_text, two_decimal_text
 from gridmeter.operators.dimensions import sized
-from gridmeter.operators.sequence import DEFAULT_BLOCK_ROWS, block_window, with_sequence_index
+from gridmeter.operators.sequence import DEFAULT_BLOCK_ROWS, block_window, running_totals
 
 # Rule thresholds.
 VALUE_MIN = 0.0
@@ -68,24 +68,36 @@ def trailing_stats(
     ``mu`` and ``sigma`` are null unless ``history`` rows precede the reading in
     its device's event order and all of their values are known.
     """
-    indexed = with_sequence_index(curated)
+    # Besides the position in the device sequence, count the unknown values up
+    # to each row; the frame holds ``history`` known values exactly when it
+    # starts at or after position ``history`` and no unknown value lies in it.
+    indexed = running_totals(
+        curated,
+        "device_id",
+        {"seq": F.lit(1).cast("long"), "_unknown": F.col("value").isNull().cast("long")},
+    ).withColumn("seq", F.col("seq") - 1)
 
     def build(df: DataFrame, w: Window) -> DataFrame:
         frame = w.rowsBetween(-history, -1)
+        unknown_before = F.col("_unknown") - F.col("value").isNull().cast("long")
         return (
-            df.withColumn("_n", F.count(F.lit(1)).over(frame))
-            .withColumn("_nv", F.count("value").over(frame))
+            df.withColumn("_n", F.least(F.col("seq"), F.lit(history)))
+            .withColumn(
+                "_nv",
+                F.lit(history)
+                - (unknown_before - F.coalesce(F.lag("_unknown", history + 1).over(w), F.lit(0))),
+            )
             .withColumn("_mu", F.avg("value").over(frame))
             .withColumn("_sd", F.stddev_pop("value").over(frame))
         )
 
-    stats = block_window(indexed, build, before=history, block_size=block_size)
+    stats = block_window(indexed, build, before=history + 1, block_size=block_size)
     judged = (F.col("_n") == history) & (F.col("_nv") == history)
     return (
         stats.withColumn("mu", F.when(judged, F.col("_mu")))
         .withColumn("sigma", F.when(judged, F.col("_sd")))
         .withColumn("z", F.when(F.col("sigma") != 0, (F.col("value") - F.col("mu")) / F.col("sigma")))
-        .drop("_n", "_nv", "_mu", "_sd", "seq")
+        .drop("_n", "_nv", "_mu", "_sd", "seq", "_unknown")
     )
 
 
