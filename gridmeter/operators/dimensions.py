@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
+    """True when ``dim`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows.
+
+    The answer is remembered per plan for the life of the process, so a
+    dimension used by several stages of one job is counted once.
+    """
+    key = (dim.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = dim.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def sized(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

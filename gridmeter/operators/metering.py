@@ -61,21 +61,32 @@ def hourly_aggregates(curated: DataFrame) -> DataFrame:
     ``site_id`` and ``device_type`` come from the hour's first reading.  A group
     with one reading delivers 0.0 units; any null rate in a larger group makes
     the units null.  Active seconds are clamped to 0..3600.
+
+    All figures are window aggregates over the (device, hour) partition that
+    the pairing window already built, read off the hour's first row; this
+    avoids a second grouping and the sort-based aggregation that carrying the
+    first reading's text columns through a grouping would need.
     """
     p = paired_readings(curated)
+    whole = Window.partitionBy("device_id", "hour_utc")
     has_next = F.col("_next_s").isNotNull()
     dt = F.col("_next_s") - F.col("_s")
-    g = p.groupBy("device_id", "hour_utc").agg(
-        F.min_by("site_id", "_rn").alias("site_id"),
-        F.min_by("device_type", "_rn").alias("device_type"),
-        F.count(F.lit(1)).alias("samples_count"),
-        F.avg("value").alias("value_avg"),
-        F.min("value").alias("value_min"),
-        F.max("value").alias("value_max"),
-        F.count("rate").alias("_rates"),
-        F.sum(F.when(has_next, F.lit(0.5) * (F.col("rate") + F.col("next_rate")) * dt)).alias("_units"),
-        F.sum(F.when(has_next & (F.col("state") == "ACTIVE"), dt)).alias("_active"),
-    )
+    segment = F.when(has_next, F.lit(0.5) * (F.col("rate") + F.col("next_rate")) * dt)
+    active_dt = F.when(has_next & (F.col("state") == "ACTIVE"), dt)
+    g = p.select(
+        "device_id",
+        "site_id",
+        "device_type",
+        "hour_utc",
+        "_rn",
+        F.count(F.lit(1)).over(whole).alias("samples_count"),
+        F.avg("value").over(whole).alias("value_avg"),
+        F.min("value").over(whole).alias("value_min"),
+        F.max("value").over(whole).alias("value_max"),
+        F.count("rate").over(whole).alias("_rates"),
+        F.sum(segment).over(whole).alias("_units"),
+        F.sum(active_dt).over(whole).alias("_active"),
+    ).where(F.col("_rn") == 1)
     units = (
         F.when(F.col("samples_count") == 1, F.lit(0.0))
         .when(F.col("_rates") < F.col("samples_count"), F.lit(None).cast("double"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 # Event order of a device's readings: time with nulls last, then batch, then list position.
 EVENT_ORDER = ("ts", "batch_id", "reading_pos")
-DEFAULT_BLOCK_ROWS = 65_536
+DEFAULT_BLOCK_ROWS = 8_192
 _LAST_CHUNK = 2**62
 
 
