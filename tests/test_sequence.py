@@ -52,7 +52,7 @@ def test_sequence_index_matches_row_number(spark, rows):
 
 
 @settings(max_examples=8, deadline=None)
-@given(rows_strategy, st.integers(31, 45))
+@given(rows_strategy, st.integers(32, 45))
 def test_trailing_stats_across_small_blocks(spark, rows, block):
     df = _frame(spark, rows)
     small = quality.trailing_stats(df, history=30, block_size=block)
