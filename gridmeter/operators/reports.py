@@ -148,21 +148,49 @@ def batch_delays(winners: DataFrame) -> DataFrame:
     return rows.select("device_type", delay.alias("delay"), utc_day("_last").alias("day"))
 
 
-def nearest_rank_percentiles(rows: DataFrame, keys: list[str], value: str, qs: dict[str, float]) -> DataFrame:
+def nearest_rank_percentiles(
+    rows: DataFrame, keys: list[str], value: str, qs: dict[str, float], coarse: float = 1.0
+) -> DataFrame:
     """Exact nearest-rank percentiles per group: the least value with at least q of the group at or below it.
 
-    Ranks come from a sort within each group, which spills to disk when a group
-    is large, instead of collecting the group's values in memory.
+    No group is ever sorted in one task.  Values are first counted per group
+    and coarse bucket (``floor(value / coarse)``), a map-side-combined
+    aggregation; running counts over each group's buckets locate the bucket
+    holding each target rank; only that bucket's distinct values are then
+    counted and ranked.  Returns ``keys``, ``_count``, ``_max`` and one column
+    per percentile.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_last())
-    ranked = rows.withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    )
-    aggs = [F.max("_n").alias("_count"), F.max(value).alias("_max")]
+    bucket = F.floor(F.col(value) / F.lit(coarse))
+    hist = rows.groupBy(*keys, bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_c"), F.max(value).alias("_top"))
+    w = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    cum = hist.select(
+        *keys,
+        "_bucket",
+        "_c",
+        (F.sum("_c").over(w) - F.col("_c")).alias("_before"),
+        F.sum("_c").over(whole).alias("_count"),
+        F.max("_top").over(whole).alias("_max"),
+    )
+    # For each percentile, the bucket holding rank ceil(q * n) and the rank within it.
+    targets = None
     for name, q in qs.items():
-        target = F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1))
-        aggs.append(F.max(F.when(F.col("_rn") == target, F.col(value))).alias(name))
-    return ranked.groupBy(*keys).agg(*aggs)
+        rank = F.greatest(F.ceil(F.lit(q) * F.col("_count")), F.lit(1))
+        t = cum.where((F.col("_before") < rank) & (rank <= F.col("_before") + F.col("_c"))).select(
+            *keys, "_bucket", F.lit(name).alias("_q"), (rank - F.col("_before")).alias("_r")
+        )
+        targets = t if targets is None else targets.unionByName(t)
+    # Distinct values inside the target buckets only, with their running counts.
+    inside = rows.withColumn("_bucket", bucket).join(targets.select(*keys, "_bucket").distinct(), [*keys, "_bucket"], "left_semi")
+    values = inside.groupBy(*keys, "_bucket", value).agg(F.count(F.lit(1)).alias("_vc"))
+    vw = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    values = values.withColumn("_upto", F.sum("_vc").over(vw))
+    picked = targets.join(values, [*keys, "_bucket"]).where(
+        (F.col("_upto") >= F.col("_r")) & (F.col("_upto") - F.col("_vc") < F.col("_r"))
+    )
+    wide = picked.groupBy(*keys).pivot("_q", list(qs)).agg(F.first(value))
+    totals = cum.select(*keys, "_count", "_max").distinct()
+    return totals.join(wide, keys, "left")
 
 
 def ingest_delay_daily(winners: DataFrame) -> DataFrame:
