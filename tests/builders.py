@@ -1,4 +1,7 @@
-"""Small inline tables for tests, in the input layouts."""
+"""Small inline tables for tests, in the input layouts.
+
+Devices, sites, batch ids and readings here are made up for the tests.
+"""
 
 from __future__ import annotations
 

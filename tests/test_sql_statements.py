@@ -4,9 +4,9 @@ import pytest
 
 import support
 from gridmeter.plans import core, reports
-from gridmeter.plans import reference_sql
+from gridmeter.plans import sql_statements
 
-NAMES = reference_sql.available()
+NAMES = sql_statements.available()
 
 
 def _job(name):
@@ -19,12 +19,12 @@ def _job(name):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_odd_rows(spark, name):
     folder = support.data_dir("odd")
-    problems = support.compare(_job(name)(spark, folder), reference_sql.statement(name), folder)
+    problems = support.compare(_job(name)(spark, folder), sql_statements.statement(name), folder)
     assert not problems, "\n".join(problems)
 
 
 @pytest.mark.parametrize("name", ["hourly_billing", "detect_anomalies", "ingest_funnel", "hourly_aggregates"])
 def test_matches_sql_at_small_scale(spark, name):
     folder = support.data_dir("sf0.01")
-    problems = support.compare(_job(name)(spark, folder), reference_sql.statement(name), folder)
+    problems = support.compare(_job(name)(spark, folder), sql_statements.statement(name), folder)
     assert not problems, "\n".join(problems)
