@@ -7,8 +7,9 @@ number per micro-batch.  Each micro-batch (``foreachBatch``):
    earlier epoch already ingested (an anti-join with the stored ids);
 2. curates the new batches and appends their readings;
 3. restates whatever the new readings change: the device-hours they fall in
-   (usage, then the bills of those hours), the spike verdicts and silent hours
-   of the devices they belong to, the alerts and the device status.
+   (usage, then the bills of those hours), the spike verdicts from each
+   device's earliest new reading onwards, the silent hours of the devices they
+   belong to, the alerts and the device status.
 
 Progress lives in the stream checkpoint; outputs live in an :class:`EpochStore`,
 so a restart resumes after the last committed epoch and a replayed epoch
@@ -69,6 +70,7 @@ ANOMALY_SCHEMA = T.StructType(
 )
 ALERT_SCHEMA = T.StructType(ANOMALY_SCHEMA.fields + [T.StructField("reading_pos", T.IntegerType())])
 DEVICES_SCHEMA = T.StructType([T.StructField("device_id", T.StringType())])
+MARKS_SCHEMA = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("_from", T.TimestampType())])
 HOURS_SCHEMA = T.StructType([T.StructField("hour_utc", T.TimestampType())])
 HOURLY_SCHEMA = T.StructType(
     [
@@ -182,18 +184,41 @@ class TelemetryStream:
             store.write("status", epoch, self._status_rows(new_rows))
         if "hourly" in self.sinks:
             self._restate_hours(new_rows, every_row, epoch)
-        if "spikes" in self.sinks or "silence" in self.sinks:
+        if "spikes" in self.sinks:
+            self._rejudge_spikes(new_rows, every_row, epoch)
+        if "silence" in self.sinks:
             touched = new_rows.select("device_id").distinct()
             history = every_row.join(touched, "device_id", "left_semi")
-            if "spikes" in self.sinks:
-                store.write("spike_devices", epoch, touched)
-                store.write("spikes", epoch, quality.rule_spike(history))
-            if "silence" in self.sinks:
-                store.write("silence_devices", epoch, touched)
-                store.write("silence", epoch, quality.rule_silence(history, self.devices))
+            store.write("silence_devices", epoch, touched)
+            store.write("silence", epoch, quality.rule_silence(history, self.devices))
         fresh.unpersist()
         landed.unpersist()
 
+    def _rejudge_spikes(self, new_rows: DataFrame, every_row: DataFrame, epoch: int) -> None:
+        """Re-judge R3 from each touched device's earliest new reading onwards.
+
+        Readings before that point keep their verdicts: their preceding 30
+        readings did not change.  The re-judged range gets the device's last
+        30 stored readings before it as context, taken with a per-device top-30.
+        """
+        history = quality.SPIKE_HISTORY
+        starts = new_rows.groupBy("device_id").agg(F.min("ts").alias("_from"))
+        rows = every_row.join(starts, "device_id", "inner")
+        affected = F.col("ts").isNull() | (F.col("_from").isNotNull() & (F.col("ts") >= F.col("_from")))
+        later = rows.where(affected)
+        earlier = rows.where(~affected)
+        w = Window.partitionBy("device_id").orderBy(
+            F.col("ts").desc(), F.col("batch_id").desc_nulls_first(), F.col("reading_pos").desc()
+        )
+        context = earlier.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= history).drop("_k")
+        judged = quality.rule_spike(later.unionByName(context).drop("_from"))
+        marks = starts.select("device_id", "_from")
+        hits = judged.join(marks, "device_id").where(
+            F.col("ts").isNull() | (F.col("_from").isNotNull() & (F.col("ts") >= F.col("_from")))
+        ).drop("_from")
+        self.store.write("spike_marks", epoch, marks)
+        self.store.write("spikes", epoch, hits)
+
     def _alert_rows(self, rows: DataFrame) -> DataFrame:
         r1 = rows.where((F.col("value") < quality.VALUE_MIN) | (F.col("value") > quality.VALUE_MAX))
         r2 = rows.where(F.col("state") == "FAULT")
@@ -266,7 +291,15 @@ class TelemetryStream:
         return rows.join(last, ["device_id", "epoch"], "left_semi").select(*schemas.ANOMALY_COLUMNS)
 
     def spikes(self) -> DataFrame:
-        return self._by_device("spikes", "spike_devices")
+        """Verdicts that no later epoch re-judged."""
+        hits = self.store.read_or_empty("spikes", ANOMALY_SCHEMA).alias("h")
+        marks = self.store.read_or_empty("spike_marks", MARKS_SCHEMA).alias("m")
+        covered = (
+            (F.col("h.device_id") == F.col("m.device_id"))
+            & (F.col("m.epoch") > F.col("h.epoch"))
+            & (F.col("h.ts").isNull() | (F.col("m._from").isNotNull() & (F.col("h.ts") >= F.col("m._from"))))
+        )
+        return hits.join(marks, covered, "left_anti").select(*schemas.ANOMALY_COLUMNS)
 
     def silence(self) -> DataFrame:
         return self._by_device("silence", "silence_devices")
