@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmeter import schemas
@@ -40,3 +41,39 @@ class TelemetryTables:
             rate_card=read_table(spark, folder, "rate_card"),
             batch_lines=read_table(spark, folder, "batch_lines"),
         )
+
+    @classmethod
+    def from_landing(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        readings_glob: str = "*.ndjson",
+        strict: bool = True,
+    ) -> "TelemetryTables":
+        """Tables from a landing directory: ``raw/readings/*.ndjson``, ``devices.csv``, ``rate_card.csv``.
+
+        Each NDJSON line is one batch; ``source_file`` is the path relative to
+        ``data_dir`` and ``line_number`` the 0-based physical line.  With
+        ``strict`` a blank or malformed line fails the load, naming the first
+        bad lines; otherwise such lines are left out (see
+        :func:`gridmeter.sources.landing.parse_batch_lines` for the quarantine).
+        """
+        from gridmeter.sources.landing import parse_batch_lines, read_ndjson_lines
+
+        configure(spark)
+        base = data_dir.rstrip("/")
+        lines = read_ndjson_lines(spark, f"{base}/raw/readings", readings_glob).withColumn(
+            "source_file", F.concat(F.lit("raw/readings/"), F.col("source_file"))
+        )
+        batches, bad = parse_batch_lines(lines)
+        if strict:
+            first_bad = bad.orderBy("source_file", "line_number").limit(3).collect()
+            if first_bad:
+                where = ", ".join(f"{r['source_file']}:{r['line_number']} ({r['reason']})" for r in first_bad)
+                raise ValueError(f"unreadable batch lines: {where}")
+        return cls(
+            reading_batches=batches.select(*schemas.BATCH_COLUMNS),
+            devices=read_csv_dimension(spark, f"{base}/devices.csv", schemas.DEVICES),
+            rate_card=read_csv_dimension(spark, f"{base}/rate_card.csv", schemas.RATE_CARD),
+            batch_lines=lines,
+        )
