@@ -178,17 +178,50 @@ def rule_silence(
     return anomaly_envelope(hits, "R4", hour_text("ts"))
 
 
+def reading_rule_hits(
+    curated: DataFrame, block_size: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """R1, R2 and R3 from one pass: the trailing statistics carry every reading, each
+    reading is tagged with the rules it breaks, and one window keeps the smallest
+    batch_id, then reading_pos, per (rule_id, device_id, ts)."""
+    s = trailing_stats(curated, block_size=block_size)
+    r1 = (F.col("value") < VALUE_MIN) | (F.col("value") > VALUE_MAX)
+    r2 = F.col("state") == "FAULT"
+    r3 = (
+        F.col("value").isNotNull()
+        & (F.col("sigma") > 0)
+        & (F.abs(F.col("value") - F.col("mu")) > F.lit(SPIKE_SIGMAS) * F.col("sigma"))
+    )
+    rules = F.filter(
+        F.array(F.when(r1, F.lit("R1")), F.when(r2, F.lit("R2")), F.when(r3, F.lit("R3"))),
+        lambda r: r.isNotNull(),
+    )
+    hits = s.withColumn("_rules", rules).where(F.size("_rules") > 0).withColumn("rule_id", F.explode("_rules"))
+    w = Window.partitionBy("rule_id", "device_id", "ts").orderBy(
+        F.col("batch_id").asc_nulls_last(), F.col("reading_pos").asc_nulls_last()
+    )
+    first = hits.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1)
+    rule = F.col("rule_id")
+    details = (
+        F.when(rule == "R1", python_float_text("value"))
+        .when(rule == "R2", F.lit("FAULT"))
+        .otherwise(two_decimal_text("z"))
+    )
+    severity = F.when(rule == "R1", F.lit(SEVERITY["R1"])).otherwise(F.lit(SEVERITY["R2"]))
+    return first.select(
+        "rule_id",
+        "device_id",
+        "site_id",
+        "ts",
+        severity.alias("severity"),
+        F.col("batch_id").cast("string").alias("batch_id"),
+        details.alias("details"),
+    )
+
+
 def detect_anomalies(
     curated: DataFrame, devices: DataFrame, block_size: int = DEFAULT_BLOCK_ROWS
 ) -> DataFrame:
     """All four rules in one table; a reading may appear under several rules."""
-    parts = [
-        rule_out_of_range(curated),
-        rule_fault_state(curated),
-        rule_spike(curated, block_size=block_size),
-        rule_silence(curated, devices),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = reading_rule_hits(curated, block_size).unionByName(rule_silence(curated, devices))
     return out.select(*schemas.ANOMALY_COLUMNS)

@@ -157,10 +157,7 @@ def site_anomaly_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Share of readings flagged by R1-R3 per site and day."""
     t = load(spark, folder)
     cur = curation.curate_readings(curation.dedup_batches(t.reading_batches), t.devices)
-    flagged = quality.rule_out_of_range(cur).unionByName(quality.rule_fault_state(cur)).unionByName(
-        quality.rule_spike(cur)
-    )
-    return reports.site_anomaly_rate_daily(cur, flagged)
+    return reports.site_anomaly_rate_daily(cur, quality.reading_rule_hits(cur))
 
 
 def top_devices_by_usage(spark: SparkSession, folder: str) -> DataFrame:
