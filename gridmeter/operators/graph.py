@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gridmeter.session import checkpoint_root
 
-MAX_ROUNDS = 100
 CHECKPOINT_EVERY = 4
 
 
@@ -26,13 +25,22 @@ def device_site_links(curated: DataFrame, devices: DataFrame) -> DataFrame:
     return reported.unionByName(reg_of_reporting).distinct()
 
 
-def connected_sites(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``site_id, component_id``: the least site id reachable from each site."""
+def connected_sites(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """``site_id, component_id``: the least site id reachable from each site.
+
+    Rounds continue until no label changes, which takes at most the graph's
+    diameter; ``max_rounds`` turns a longer run into an error instead of an
+    unfinished answer.
+    """
     checkpoint_root(links.sparkSession)
     links = links.checkpoint(eager=True)
     labels = links.select("site_id").distinct().withColumn("label", F.col("site_id"))
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    round_no = 0
+    while True:
+        round_no += 1
+        if max_rounds is not None and round_no > max_rounds:
+            raise RuntimeError(f"site labels still changing after {max_rounds} rounds")
         device_label = links.join(labels, "site_id").groupBy("device_id").agg(F.min("label").alias("dlabel"))
         proposed = links.join(device_label, "device_id").groupBy("site_id").agg(F.min("dlabel").alias("new"))
         updated = labels.join(proposed, "site_id", "left").select(
