@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter.functions import epoch_seconds, floor_hour, parse_instant, seconds_between, utc_day
-from gridmeter.operators import curation, metering
+from gridmeter.operators import metering
 from gridmeter.operators.dimensions import sized
 from gridmeter.operators.sequence import (
     DEFAULT_BLOCK_ROWS,
     block_window,
-    event_order,
-    hour_chunk,
     prior_max,
     running_totals,
     with_sequence_index,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from builders import UTC, batch, batches_df, curated_from, devices_df, rate_card_df, reading, t
 from gridmeter.operators import curation, funnel, metering, quality
