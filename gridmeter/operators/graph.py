@@ -1,10 +1,9 @@
-"""Connected components of sites linked by devices that reported under several of them.
+"""Connected components, and the sites that moving devices link.
 
-Label propagation over the bipartite device-site graph: every site starts with
-its own id as label; each round a device takes the least label of its sites and
-each site the least label of its devices.  Each device links its sites as a
-star, never as all pairs.  Rounds stop when no label changes; every few rounds
-the labels are checkpointed to cut the lineage.
+Components are found by alternating star contractions: each round points every node at
+the least node it can see, first for its larger neighbours and then for its smaller ones.
+The number of rounds grows with the logarithm of the longest chain.  Every round is
+checkpointed, so the plan stays short and lost executors cost one round at most.
 """
 
 from __future__ import annotations
@@ -14,7 +13,36 @@ from pyspark.sql import functions as F
 
 from gridmeter.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component``: the least node reachable from each node that has a link to another one.
+
+    ``links`` has two columns of one orderable type.  Rows with a null or with equal ends are
+    ignored, and so are repeated links and their direction.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.toDF("node", "other").where(F.col("node") != F.col("other"))
+    links = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    links = links.distinct().checkpoint()
+    before = None
+    while True:
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if now[0] == 0 or now == before:
+            break
+        before = now
+        both = links.union(links.select("other", "node"))
+        least = both.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+        larger = (
+            both.join(least, "node")
+            .where(F.col("other") > F.col("node"))
+            .select(F.col("other").alias("node"), F.col("least").alias("other"))
+            .distinct()
+        )
+        least = larger.groupBy("node").agg(F.min("other").alias("least"))
+        smaller = larger.join(least, "node").where(F.col("other") != F.col("least")).select("other", "least")
+        links = smaller.union(least).toDF("node", "other").distinct().checkpoint()
+    roots = links.select(F.col("other").alias("node"), "other").distinct()
+    return links.union(roots).toDF("node", "component")
 
 
 def device_site_links(curated: DataFrame, devices: DataFrame) -> DataFrame:
@@ -25,42 +53,21 @@ def device_site_links(curated: DataFrame, devices: DataFrame) -> DataFrame:
     return reported.unionByName(reg_of_reporting).distinct()
 
 
-def connected_sites(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_sites(links: DataFrame) -> DataFrame:
     """``site_id, component_id``: the least site id reachable from each site.
 
-    Rounds continue until no label changes, which takes at most the graph's
-    diameter; ``max_rounds`` turns a longer run into an error instead of an
-    unfinished answer.
+    Each device links its sites as a star around its least one, never as all pairs.
     """
     checkpoint_root(links.sparkSession)
-    links = links.checkpoint(eager=True)
-    labels = links.select("site_id").distinct().withColumn("label", F.col("site_id"))
-    previous = None
-    round_no = 0
-    while True:
-        round_no += 1
-        if max_rounds is not None and round_no > max_rounds:
-            raise RuntimeError(f"site labels still changing after {max_rounds} rounds")
-        device_label = links.join(labels, "site_id").groupBy("device_id").agg(F.min("label").alias("dlabel"))
-        proposed = links.join(device_label, "device_id").groupBy("site_id").agg(F.min("dlabel").alias("new"))
-        updated = labels.join(proposed, "site_id", "left").select(
-            "site_id",
-            F.least("label", F.coalesce("new", "label")).alias("label"),
-            F.coalesce(F.col("new") < F.col("label"), F.lit(False)).alias("_changed"),
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint(eager=True)
-        else:
-            updated = updated.persist()
-        # A bounded action: at most one changed row is read to decide whether to go on.
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("site_id", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component_id")
+    links = links.select("device_id", "site_id").checkpoint()
+    centres = links.groupBy("device_id").agg(F.min("site_id").alias("centre"))
+    components = connected_components(links.join(centres, "device_id").select("site_id", "centre"))
+    return (
+        links.select("site_id")
+        .distinct()
+        .join(components.withColumnRenamed("node", "site_id"), "site_id", "left")
+        .select("site_id", F.coalesce("component", "site_id").alias("component_id"))
+    )
 
 
 def site_relocation_components(curated: DataFrame, devices: DataFrame) -> DataFrame:
