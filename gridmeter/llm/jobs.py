@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmeter.llm import bpe, decontamination, exact_dedup, language_id, license_scan, sharding, simhash, token_counts
+from gridmeter.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    license_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_counts,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +100,27 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats earlier text, and the digest of what remains."""
+    found = substring_dedup.remove_repeats(documents(spark, folder))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["first"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), "kept_sha256"
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model learned from the labelled documents that are not held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    labelled = documents(spark, folder).select("doc_id", "text").join(labels, "doc_id")
+    return toxicity.learn_toxicity(labelled.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    found = toxicity.score_toxicity(documents(spark, folder), toxicity_model(spark, folder))
+    return found.select(
+        "doc_id", held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )

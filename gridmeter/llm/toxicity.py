@@ -195,7 +195,7 @@ def train(texts: list[str | None], toxic: list[bool]) -> ToxicityModel:
                 sums = fragment_sums(x, weights)
                 best = int(sums.argmax())
                 if not is_toxic:
-                    against += [x[best : best + FRAGMENT + SPAN], *(x[i : i + FRAGMENT + SPAN] for i in rng.integers(0, len(x), 4))]
+                    against += [x[best : best + FRAGMENT + SPAN], *(x[i : i + FRAGMENT + SPAN] for i in rng.integers(0, len(x) or 1, 4))]
                 elif sums[best] > 0:
                     witnesses.append((sums[best], x[best : best + FRAGMENT + SPAN]))
         if not witnesses:
