@@ -228,7 +228,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the removed byte ranges, ``end`` exclusive), ``kept`` (the
     remaining bytes, which may split a character) and ``kept_sha256``.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Both joins below read this selection; with the filter spelled out, Spark shuffles it once for both.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
     samples = rows.mapInArrow(_samples, "code long, times long, doc_id long")
     repeated = samples.groupBy("code").agg(F.sum("times").alias("n")).where(F.col("n") > 1)
     of_document = (
