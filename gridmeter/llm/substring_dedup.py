@@ -31,7 +31,7 @@ LENGTH = 100
 SAMPLE = 32
 
 # Occurrences from which on a sample's surroundings are dealt out one string at a time.
-WIDE = 5000
+WIDE = 20_000
 
 # Strings handled at a time, a memory bound for very long texts.
 _BLOCK = 1 << 19
@@ -137,6 +137,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 for start in range(first, end):
                     string = content[start : start + LENGTH]
+                    if string in seen:
+                        out.rows.append((doc_id, doc_id, start, 1, None))
+                        continue
+                    seen.add(string)
                     bucket = xxhash.xxh3_64_intdigest(string) - (1 << 63)
                     out.rows.append((bucket, doc_id, start, 1, string))
             if len(out.rows) > 20_000:
