@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 # Bytes of a string that counts as a repeat, and of the sampled strings within it.
 LENGTH = 100
-SAMPLE = 32
+SAMPLE = 24
 
 # Occurrences from which on a sample's surroundings are dealt out one string at a time.
 WIDE = 20_000
@@ -50,10 +50,11 @@ def cover_sample(content: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     for at in range(0, len(content) - LENGTH + 1, _BLOCK):
         block = content[at : at + _BLOCK + LENGTH - 1]
         codes, size = block.astype(np.uint64) + np.uint64(1), 1
-        while size < SAMPLE:  # from codes of strings to those of strings twice as long
-            codes = codes[:-size] * (_MULTIPLIER + np.uint64(2 * size)) + codes[size:]
+        while size < SAMPLE:  # two strings that adjoin or overlap give the code of a longer one
+            more = min(size, SAMPLE - size)
+            codes = codes[:-more] * (_MULTIPLIER + np.uint64(2 * size)) + codes[more:]
             codes ^= codes >> np.uint64(31)
-            size *= 2
+            size += more
         least, size, width = codes & ~_PLACE | np.arange(len(codes), dtype=np.uint64), 1, LENGTH - SAMPLE + 1
         while 2 * size <= width:
             least = np.minimum(least[:-size], least[size:])
@@ -73,16 +74,14 @@ def _bytes(text: str | None) -> bytes:
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct codes of each document's sample, and how often it has them."""
+    """The codes of each document's sample; one that it has several times comes twice."""
     for batch in batches:
-        codes, counts, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        codes, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
             found, n = np.unique(cover_sample(np.frombuffer(_bytes(text), np.uint8))[0], return_counts=True)
-            codes.append(found)
-            counts.append(n)
-            owners.append(np.full(len(found), doc_id))
-        columns = {"code": codes, "times": counts, "doc_id": owners}
-        yield pa.record_batch({name: np.concatenate(parts).astype(np.int64) for name, parts in columns.items()})
+            codes.append(np.repeat(found, np.minimum(n, 2)))
+            owners.append(np.full(len(codes[-1]), doc_id, np.int64))
+        yield pa.record_batch({"code": np.concatenate(codes), "doc_id": np.concatenate(owners)})
 
 
 _PASSAGES = "bucket long, doc_id long, first long, n long, content binary"
@@ -234,8 +233,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     # Both joins below read this selection; with the filter spelled out, Spark shuffles it once for both.
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
-    samples = rows.mapInArrow(_samples, "code long, times long, doc_id long")
-    repeated = samples.groupBy("code").agg(F.sum("times").alias("n")).where(F.col("n") > 1)
+    samples = rows.mapInArrow(_samples, "code long, doc_id long")
+    repeated = samples.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     of_document = (
         samples.join(repeated, "code")
         .groupBy("doc_id")
