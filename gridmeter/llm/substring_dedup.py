@@ -114,6 +114,7 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     out = _Rows(_PASSAGE_SCHEMA)
     for batch in batches:
         seen: set[bytes] = set()
+        seen_strings: set[bytes] = set()
         columns = [batch.column(c).to_pylist() for c in ("doc_id", "text")]
         for at in np.argsort(columns[0], kind="stable").tolist():
             doc_id, content = columns[0][at], _bytes(columns[1][at])
@@ -136,10 +137,10 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     continue
                 for start in range(first, end):
                     string = content[start : start + LENGTH]
-                    if string in seen:
+                    if string in seen_strings:
                         out.rows.append((doc_id, doc_id, start, 1, None))
                         continue
-                    seen.add(string)
+                    seen_strings.add(string)
                     bucket = xxhash.xxh3_64_intdigest(string) - (1 << 63)
                     out.rows.append((bucket, doc_id, start, 1, string))
             if len(out.rows) > 20_000:
