@@ -6,13 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A whole date and a time of at least hours and minutes; the cast alone takes "12:30" for today.
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_instant(c) -> Column:
-    """ISO 8601 text, with ``Z`` or a ``+hh:mm`` offset, as a UTC instant; bad text gives null."""
-    return _col(c).try_cast("timestamp")
+    """ISO 8601 date and time, with ``Z`` or a ``+hh:mm`` offset, as a UTC instant; other text gives null."""
+    text = _col(c)
+    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
 
 
 def floor_hour(c) -> Column:

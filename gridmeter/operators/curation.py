@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridmeter import schemas
 from gridmeter.functions import parse_instant
-from gridmeter.operators.dimensions import join_dimension
 
 # Position of a copy in the landing area: earlier file (binary text order), then earlier line.
 FILE_ORDER = ["source_file", "line_number"]
@@ -62,7 +61,7 @@ def explode_readings(winners: DataFrame) -> DataFrame:
 
 def _with_commissioning(readings: DataFrame, devices: DataFrame) -> DataFrame:
     registry = devices.select("device_id", F.col("commissioned_at").alias("_commissioned_at"))
-    return join_dimension(readings, registry, on="device_id", how="left")
+    return readings.join(registry, "device_id", "left")
 
 
 def _before_commissioning() -> Column:

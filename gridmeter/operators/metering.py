@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridmeter import schemas
 from gridmeter.functions import epoch_seconds, floor_hour
-from gridmeter.operators.dimensions import join_dimension
 from gridmeter.operators.sequence import event_order
 
 MAX_ACTIVE_SECONDS = 3600
@@ -110,7 +109,7 @@ def hourly_aggregates(curated: DataFrame) -> DataFrame:
 def priced_usage(hourly: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Hourly rows with a site, matched to every rate row of the same device type."""
     rates = rate_card.select("device_type", "unit_price", "currency")
-    return join_dimension(hourly.where(F.col("site_id").isNotNull()), rates, on="device_type", how="inner")
+    return hourly.where(F.col("site_id").isNotNull()).join(rates, "device_type")
 
 
 def hourly_billing(hourly: DataFrame, rate_card: DataFrame) -> DataFrame:

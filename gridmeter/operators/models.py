@@ -15,37 +15,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter.functions import floor_hour, utc_day
-from gridmeter.operators.dimensions import join_dimension
 
 # Weight decay per day of history in the next-day forecast.
 FORECAST_DECAY = 0.7
-# Days of history the forecast looks at.
-FORECAST_DAYS = 14
 
 
 def daily_units(hourly: DataFrame) -> DataFrame:
-    """Delivered units per device and day (null-unit hours count as nothing)."""
+    """Delivered units per device and day, and the hours in which they are known."""
     return hourly.groupBy("device_id", utc_day("hour_utc").alias("day")).agg(
         F.coalesce(F.sum("delivered_units"), F.lit(0.0)).alias("units"),
-        F.count(F.lit(1)).alias("hours"),
+        F.count("delivered_units").alias("hours"),
     )
 
 
-def usage_forecast_next_day(hourly: DataFrame, decay: float = FORECAST_DECAY, days: int = FORECAST_DAYS) -> DataFrame:
+def usage_forecast_next_day(hourly: DataFrame, decay: float = FORECAST_DECAY) -> DataFrame:
     """Forecast each device's units for the day after its last reported day.
 
-    The forecast is an exponentially weighted mean of the device's last
-    ``days`` daily totals, scaled from reported hours to a full day, so a day
-    with outages does not pull the forecast down.
+    The forecast is a mean of all the device's daily totals, each scaled from the hours
+    with known units to a full day, so outages do not pull the forecast down.  A day's
+    weight falls by ``decay`` with each calendar day before the last.  A device without
+    any known units gets a null forecast.
     """
     per_day = daily_units(hourly)
-    w = Window.partitionBy("device_id").orderBy(F.col("day").desc())
-    recent = per_day.withColumn("_age", F.row_number().over(w) - 1).where(F.col("_age") < days)
-    weight = F.pow(F.lit(decay), F.col("_age"))
-    per_hour = F.col("units") / F.col("hours")
-    g = recent.groupBy("device_id").agg(
+    last = F.max("day").over(Window.partitionBy("device_id"))
+    aged = per_day.withColumn("_age", F.datediff(last, "day"))
+    per_hour = F.try_divide("units", "hours")
+    weight = F.when(F.col("hours") > 0, F.pow(F.lit(decay), F.col("_age")))
+    g = aged.groupBy("device_id").agg(
         F.max("day").alias("_last_day"),
-        (F.sum(weight * per_hour) / F.sum(weight) * 24).alias("forecast_units"),
+        (F.try_divide(F.sum(weight * per_hour), F.sum(weight)) * 24).alias("forecast_units"),
         F.count(F.lit(1)).alias("history_days"),
         F.max_by("units", "day").alias("last_day_units"),
     )
@@ -59,29 +57,36 @@ def usage_forecast_next_day(hourly: DataFrame, decay: float = FORECAST_DECAY, da
 
 
 SCORE_FEATURES = ("delivered_units", "value_avg", "active_seconds", "samples_count")
+MIN_SPREAD = 0.01
 
 
 def learned_anomaly_score(hourly: DataFrame) -> DataFrame:
     """Score each device-hour by how far its features sit from the device's own hour-of-day norm.
 
-    Per device and hour of day the mean and standard deviation of each feature
-    are learned from the history; the score is the root mean square of the
-    feature z-scores, and ``top_feature`` names the largest deviation.
+    Per device and hour of day the mean and standard deviation of each feature are
+    learned from all other days, so an extreme hour does not widen its own norm; the
+    score is the root mean square of the feature z-scores, and ``top_feature`` names the
+    largest deviation.  A deviation counts in units of at least ``MIN_SPREAD`` of the mean,
+    which gives a device that never varied a finite score.
     """
-    rows = hourly.withColumn("_hod", F.hour("hour_utc"))
-    keys = ["device_id", "_hod"]
-    stats = rows.groupBy(*keys).agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in SCORE_FEATURES],
-        *[F.stddev_pop(c).alias(f"_s_{c}") for c in SCORE_FEATURES],
-        F.count(F.lit(1)).alias("history_hours"),
-    )
-    joined = rows.join(stats, keys)
-    zs = {
-        c: F.when(F.col(f"_s_{c}") > 0, F.abs(F.col(c).cast("double") - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(
-            F.lit(0.0)
+    day_slot = Window.partitionBy("device_id", F.hour("hour_utc")).orderBy("hour_utc")
+    before = day_slot.rowsBetween(Window.unboundedPreceding, -1)
+    after = day_slot.rowsBetween(1, Window.unboundedFollowing)
+    joined = hourly.withColumn("history_hours", F.count("*").over(before) + F.count("*").over(after))
+    for c in SCORE_FEATURES:
+        # Counts, means and variances of the days before and after, put together.
+        n, m, v = ([f(c).over(w) for w in (before, after)] for f in (F.count, F.avg, F.var_pop))
+        n, m, v = n, [F.coalesce(x, F.lit(0.0)) for x in m], [F.coalesce(x, F.lit(0.0)) for x in v]
+        total = n[0] + n[1]
+        mean = F.try_divide(n[0] * m[0] + n[1] * m[1], total)
+        spread = F.try_divide(n[0] * v[0] + n[1] * v[1], total) + F.try_divide(
+            n[0] * n[1] * (m[0] - m[1]) * (m[0] - m[1]), total * total
         )
-        for c in SCORE_FEATURES
-    }
+        joined = joined.withColumns({f"_m_{c}": mean, f"_s_{c}": F.sqrt(spread)})
+    zs = {}
+    for c in SCORE_FEATURES:
+        unit = F.greatest(F.col(f"_s_{c}"), F.abs(f"_m_{c}") * MIN_SPREAD, F.lit(MIN_SPREAD))
+        zs[c] = F.abs(F.col(c).cast("double") - F.col(f"_m_{c}")) / unit
     scored = joined.select(
         "device_id",
         "hour_utc",
@@ -96,40 +101,48 @@ def learned_anomaly_score(hourly: DataFrame) -> DataFrame:
 
 
 def device_profiles(hourly: DataFrame) -> DataFrame:
-    """Per device: average units and active seconds for each UTC hour of day, as 48 columns."""
+    """Per device: its shares of units and of active seconds in each UTC hour of day, as 48 columns.
+
+    Shares make devices with the same daily shape alike whatever their level.
+    """
     rows = hourly.withColumn("hod", F.hour("hour_utc"))
     hours = list(range(24))
     units = rows.groupBy("device_id").pivot("hod", hours).agg(F.avg(F.coalesce("delivered_units", F.lit(0.0))))
-    units = units.select("device_id", *[F.coalesce(F.col(str(h)), F.lit(0.0)).alias(f"u{h}") for h in hours])
+    units = _shares(units, "u", hours).withColumn("daily_units", F.col("_total"))
     active = rows.groupBy("device_id").pivot("hod", hours).agg(F.avg("active_seconds"))
-    active = active.select(
-        "device_id", *[(F.coalesce(F.col(str(h)), F.lit(0.0)) / 3600.0).alias(f"a{h}") for h in hours]
-    )
-    return units.join(active, "device_id")
+    return units.drop("_total").join(_shares(active, "a", hours).drop("_total"), "device_id")
+
+
+def _shares(profile: DataFrame, prefix: str, hours: list[int]) -> DataFrame:
+    """Hourly averages divided by their absolute sum, and their sum as ``_total``."""
+    values = [F.coalesce(F.col(str(h)), F.lit(0.0)) for h in hours]
+    size = sum((F.abs(v) for v in values), F.lit(0.0))
+    shares = [F.coalesce(F.try_divide(v, size), F.lit(0.0)).alias(f"{prefix}{h}") for h, v in zip(hours, values, strict=True)]
+    return profile.select("device_id", *shares, sum(values, F.lit(0.0)).alias("_total"))
 
 
 def device_profile_clusters(hourly: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster devices by their hour-of-day usage shape with k-means on standardised profiles."""
+    """Cluster devices by their hour-of-day usage shape with k-means on their hourly shares."""
     prof = device_profiles(hourly)
-    cols = [c for c in prof.columns if c != "device_id"]
-    assembler = VectorAssembler(inputCols=cols, outputCol="_raw")
-    scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
+    cols = [c for c in prof.columns if c not in ("device_id", "daily_units")]
+    assembler = VectorAssembler(inputCols=cols, outputCol="features")
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(prof)
+    model = Pipeline(stages=[assembler, kmeans]).fit(prof)
     out = model.transform(prof)
     centers = model.stages[-1].clusterCenters()
     spark = hourly.sparkSession
     center_df = spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centers)], "cluster int, center array<double>"
     )
-    with_center = join_dimension(out.select("device_id", "cluster", vector_to_array("features").alias("_f")), center_df, "cluster", "inner")
+    with_center = out.select("device_id", "cluster", vector_to_array("features").alias("_f")).join(
+        F.broadcast(center_df), "cluster"  # k rows
+    )
     dist = F.sqrt(
         F.aggregate(
             F.zip_with("_f", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
         )
     )
-    units = F.aggregate(F.array(*[F.col(f"u{h}") for h in range(24)]), F.lit(0.0), lambda acc, x: acc + x)
-    return with_center.join(prof.select("device_id", units.alias("profile_daily_units")), "device_id").select(
+    return with_center.join(prof.select("device_id", F.col("daily_units").alias("profile_daily_units")), "device_id").select(
         "device_id", F.col("cluster").cast("int").alias("cluster"), dist.alias("distance_to_center"), "profile_daily_units"
     )
 
@@ -148,7 +161,8 @@ FAULT_FEATURES = (
 def fault_features(curated: DataFrame, hourly: DataFrame) -> DataFrame:
     """Per device-hour: usage features, FAULT counts of this and the previous hour, and the label.
 
-    ``label`` is 1.0 when the device reports FAULT in the next hour.
+    ``label`` is 1.0 when the device reports FAULT in the next hour, 0.0 when it reports
+    otherwise, and null when it sends nothing in that hour.
     """
     rows = curated.where(F.col("ts").isNotNull()).withColumn("hour_utc", floor_hour("ts"))
     order = F.struct("ts", "batch_id", "reading_pos")
@@ -176,7 +190,7 @@ def fault_features(curated: DataFrame, hourly: DataFrame) -> DataFrame:
         "device_id",
         "hour_utc",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FAULT_FEATURES],
-        F.coalesce("label", F.lit(0.0)).alias("label"),
+        "label",
     )
 
 
@@ -184,7 +198,8 @@ def fault_risk_model(curated: DataFrame, hourly: DataFrame, train_share: float =
     """Probability that each device reports FAULT in the next hour, from a logistic regression.
 
     The model trains on the earliest ``train_share`` of hours and scores every
-    device-hour; ``split`` tells which rows were held out.
+    device-hour; ``split`` tells which rows were held out.  Hours whose next hour is
+    unknown are scored but not learned from; their ``fault_next_hour`` is null.
     """
     feats = fault_features(curated, hourly)
     cut = feats.agg(F.percentile_approx(F.unix_seconds("hour_utc"), train_share, 1000)).scalar()
@@ -194,7 +209,9 @@ def fault_risk_model(curated: DataFrame, hourly: DataFrame, train_share: float =
     assembler = VectorAssembler(inputCols=list(FAULT_FEATURES), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[assembler, scaler, lr]).fit(labelled.where(F.col("split") == "train"))
+    model = Pipeline(stages=[assembler, scaler, lr]).fit(
+        labelled.where((F.col("split") == "train") & F.col("label").isNotNull())
+    )
     scored = model.transform(labelled)
     return scored.select(
         "device_id",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gridmeter import schemas
 from gridmeter.functions import ceil_hour, floor_hour, hour_text, python_float_text, two_decimal_text
-from gridmeter.operators.dimensions import sized
 from gridmeter.operators.sequence import DEFAULT_BLOCK_ROWS, block_window, running_totals
 
 # Rule thresholds.
@@ -147,17 +146,19 @@ def silence_hour_grid(
     # A device listed more than once gets one grid, from its earliest start.
     starts = candidates.groupBy("device_id").agg(
         F.min("_first").alias("_first"),
-        F.min("site_id").alias("site_id"),
+        F.collect_set(F.struct("_first", "site_id")).alias("_rows"),
     )
     last = curated.where(F.col("ts").isNotNull()).groupBy("device_id").agg(
         floor_hour(F.max("ts")).alias("_last")
     )
-    bounds = last.join(sized(starts), "device_id", "inner").where(F.col("_first") <= F.col("_last"))
-    grid = bounds.select(
-        "device_id",
-        "site_id",
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour_utc"),
+    bounds = last.join(starts, "device_id", "inner").where(F.col("_first") <= F.col("_last"))
+    hours = bounds.select(
+        "device_id", "_rows", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour_utc")
     )
+    # Each hour takes its site from the registry rows that have started by then.
+    covering = F.filter("_rows", lambda r: r["_first"] <= F.col("hour_utc"))
+    site = F.array_min(F.transform(covering, lambda r: r["site_id"]))
+    grid = hours.select("device_id", "hour_utc", site.alias("site_id"))
     seen = observed_hours(curated).withColumn("observed", F.lit(True))
     return grid.join(seen, ["device_id", "hour_utc"], "left").select(
         "device_id", "hour_utc", "site_id", F.coalesce(F.col("observed"), F.lit(False)).alias("observed")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gridmeter.functions import epoch_seconds, floor_hour, parse_instant, seconds_between, utc_day
 from gridmeter.operators import metering
-from gridmeter.operators.dimensions import sized
 from gridmeter.operators.sequence import (
     DEFAULT_BLOCK_ROWS,
     block_window,
@@ -28,7 +27,7 @@ from gridmeter.operators.sequence import (
 def unpriced_usage(hourly: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Hourly rows billing leaves out: no rate row for the exact device type, or no site."""
     priced = rate_card.select("device_type").distinct().withColumn("_priced", F.lit(True))
-    rows = hourly.join(sized(priced), "device_type", "left")
+    rows = hourly.join(priced, "device_type", "left")
     return rows.where(F.col("_priced").isNull() | F.col("site_id").isNull()).select(
         "device_id", "site_id", "device_type", "hour_utc", "samples_count", "delivered_units"
     )
@@ -72,7 +71,7 @@ def retry_report(batches: DataFrame) -> DataFrame:
         F.min_by("device_id", "_rank").alias("device_id"),
         F.min_by("source_file", "_rank").alias("winner_file"),
         F.min_by("line_number", "_rank").alias("winner_line"),
-        F.min_by(F.size("readings") == 0, "_rank").alias("winner_empty"),
+        F.min_by(F.coalesce(F.size("readings") == 0, F.lit(False)), "_rank").alias("winner_empty"),
         F.max(loser & ~F.col("_payload").eqNullSafe(F.col("_win_payload"))).alias("payload_differs"),
         F.max(loser & (F.col("ingested_at") < F.col("_win_ingested"))).alias("loser_claims_earlier"),
     )
@@ -206,7 +205,7 @@ def unregistered_devices(winners: DataFrame, devices: DataFrame) -> DataFrame:
     """Devices among winners that the registry does not list, with what they sent."""
     registry = devices.select("device_id").distinct()
     times = _reading_times(F.col("readings"))
-    rows = winners.join(sized(registry), "device_id", "left_anti")
+    rows = winners.join(registry, "device_id", "left_anti")
     return rows.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("batches"),
         F.coalesce(F.sum(F.greatest(F.size("readings"), F.lit(0))), F.lit(0)).cast("long").alias("readings"),
@@ -224,7 +223,7 @@ def site_relocations(curated: DataFrame, devices: DataFrame) -> DataFrame:
     moved = sites.where(F.col("_sites") >= 2)
     reg_pairs = devices.select("device_id", "site_id").distinct().withColumn("_pair", F.lit(True))
     reg_ids = devices.select("device_id").distinct().withColumn("_known", F.lit(True))
-    out = moved.join(sized(reg_pairs), ["device_id", "site_id"], "left").join(sized(reg_ids), "device_id", "left")
+    out = moved.join(reg_pairs, ["device_id", "site_id"], "left").join(reg_ids, "device_id", "left")
     flag = F.when(F.col("_known").isNull(), F.lit(None).cast("boolean")).otherwise(F.col("_pair").isNotNull())
     return out.select("device_id", "site_id", "readings", "first_ts", "last_ts", flag.alias("registry_site"))
 
@@ -234,7 +233,7 @@ def registry_validation(devices: DataFrame) -> DataFrame:
     row = F.struct(*devices.columns)
     g = devices.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct(F.to_json(row)).alias("distinct_rows"),
+        F.count_distinct(row).alias("distinct_rows"),
         F.count_if(F.col("commissioned_at").isNull()).alias("null_commissioned_at"),
         F.count_if(F.col("expected_interval_s").isNull()).alias("null_expected_interval"),
         F.count_if(F.col("site_id").isNull()).alias("null_site"),
@@ -305,7 +304,7 @@ def rate_card_validation(rate_card: DataFrame, devices: DataFrame, winners: Data
 def commissioning_audit(exploded: DataFrame, devices: DataFrame) -> DataFrame:
     """Per registered device: commissioning, first reading, readings lost before commissioning."""
     reg = devices.groupBy("device_id").agg(F.min("commissioned_at").alias("commissioned_at"))
-    reg_small = sized(reg)
+    reg_small = reg
     seen = exploded.select("device_id", "ts").join(reg_small, "device_id", "inner")
     before = F.col("ts") < F.col("commissioned_at")
     at_or_after = F.col("ts") >= F.col("commissioned_at")
@@ -366,7 +365,7 @@ def next_readings(curated: DataFrame, block_size: int = DEFAULT_BLOCK_ROWS) -> D
 def reading_gaps(curated: DataFrame, devices: DataFrame, factor: float = 3.0, block_size: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Consecutive readings further apart than ``factor`` times the device's expected interval."""
     pairs = next_readings(curated, block_size).where(F.col("next_ts").isNotNull())
-    rows = pairs.join(sized(device_intervals(devices)), "device_id", "inner")
+    rows = pairs.join(device_intervals(devices), "device_id", "inner")
     micros = F.unix_micros("next_ts") - F.unix_micros("ts")
     hits = rows.where(micros > F.lit(factor * 1_000_000) * F.col("expected_interval_s"))
     return hits.select(
@@ -383,7 +382,7 @@ def interval_compliance_daily(
 ) -> DataFrame:
     """Per device and day: reading intervals, and how many kept within ``factor`` times the expected interval."""
     pairs = next_readings(curated, block_size).where(F.col("next_ts").isNotNull())
-    rows = pairs.join(sized(device_intervals(devices)), "device_id", "inner")
+    rows = pairs.join(device_intervals(devices), "device_id", "inner")
     micros = F.unix_micros("next_ts") - F.unix_micros("ts")
     on_time = micros <= F.lit(factor * 1_000_000) * F.col("expected_interval_s")
     g = rows.groupBy("device_id", utc_day("ts").alias("day")).agg(
@@ -410,6 +409,22 @@ def fault_episodes(curated: DataFrame) -> DataFrame:
     return g.select("device_id", "start_ts", "end_ts", "readings", "first_batch_id")
 
 
+def device_site_timeline(curated: DataFrame, block_size: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Periods during which each device reported under one site, numbered from 1 in order of time."""
+    timed = with_sequence_index(curated.where(F.col("ts").isNotNull()))
+    linked = block_window(
+        timed, lambda df, w: df.withColumn("_prev_site", F.lag("site_id").over(w)), before=1, block_size=block_size
+    )
+    starts = (F.col("seq") == 0) | ~F.col("site_id").eqNullSafe(F.col("_prev_site"))
+    numbered = running_totals(linked, "device_id", {"period": starts.cast("long")}, order=[F.col("seq").asc()])
+    return numbered.groupBy("device_id", "period").agg(
+        F.min_by("site_id", "seq").alias("site_id"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+
 def active_sessions(curated: DataFrame, max_gap_s: int = 900, block_size: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Runs of consecutive ACTIVE readings per device, broken by another state or a wait over ``max_gap_s``."""
     timed = with_sequence_index(curated.where(F.col("ts").isNotNull()))

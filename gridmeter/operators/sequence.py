@@ -31,9 +31,11 @@ def event_order(cols=EVENT_ORDER) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
-def hour_chunk(ts: str = "ts") -> Column:
-    """Epoch hour of ``ts``; rows without a time form one last chunk."""
-    return F.coalesce(F.floor(F.unix_seconds(F.col(ts)) / 3600), F.lit(_LAST_CHUNK))
+def hour_chunk(ts: str = "ts", batch: str = "batch_id") -> Column:
+    """Epoch hour of ``ts``; rows without a time follow in one chunk per batch, in order of batch."""
+    hour = F.coalesce(F.floor(F.unix_seconds(F.col(ts)) / 3600), F.lit(_LAST_CHUNK))
+    untimed = F.when(F.col(ts).isNull(), F.coalesce(F.col(batch).cast("string"), F.lit("\U0010ffff")))
+    return F.struct(hour.alias("hour"), F.coalesce(untimed, F.lit("")).alias("batch"))
 
 
 def running_totals(

@@ -29,6 +29,11 @@ def unpriced_usage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.unpriced_usage(_hourly(spark, folder), load(spark, folder).rate_card)
 
 
+def device_site_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods during which each device reported under each site, for relocation reviews."""
+    return reports.device_site_timeline(curated(spark, folder))
+
+
 def usage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Device-hours with null or negative delivered units."""
     return reports.usage_audit(_hourly(spark, folder))

@@ -8,7 +8,7 @@ ranked AS (
 ),
 w AS (SELECT * FROM ranked WHERE rk = 1)
 SELECT w.batch_id, w.device_id, w.copies, w.source_file AS winner_file, w.line_number AS winner_line,
-       len(w.readings) = 0 AS winner_empty,
+       coalesce(len(w.readings) = 0, false) AS winner_empty,
        coalesce(bool_or(l.device_id IS DISTINCT FROM w.device_id OR l.site_id IS DISTINCT FROM w.site_id
                         OR l.device_type IS DISTINCT FROM w.device_type OR l.readings IS DISTINCT FROM w.readings),
                 false) AS payload_differs,

@@ -7,24 +7,24 @@ import math
 
 
 from builders import UTC, batch, batches_df, curated_from, devices_df, rate_card_df, reading, t
-from gridmeter.operators import curation, funnel, metering, quality
+from gridmeter.operators import curation, funnel, metering, quality, reports
 
 DEVICE = [("dev-1", "site-1", "type_a", 60, t("2026-04-01T00:00:00Z"))]
-RATES = [("type_a", 0.5, "EUR"), ("type_b", 0.75, "EUR"), ("type_c", 1.2, "EUR")]
+RATES = [("type_a", 0.2, "EUR"), ("type_x", 3.0, "EUR")]
 
 
 def _rows(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_first_copy_in_file_order_wins(spark):
-    rows = [
-        batch("B1", [], source_file="file1.ndjson", line=1),
-        batch("B2", [], source_file="file1.ndjson", line=2),
-        batch("B1", [], source_file="file2.ndjson", line=1),
-    ]
-    out = curation.dedup_batches(batches_df(spark, rows))
-    assert _rows(out, "batch_id", "source_file") == [("B1", "file1.ndjson"), ("B2", "file1.ndjson")]
+def test_file_order_beats_line_numbers_and_claimed_times(spark):
+    late_line = batch("again", [reading("2026-04-02T08:00:00Z", 7.0)], ingested="2026-04-03T00:00:00.000Z",
+                      source_file="a/09.ndjson", line=44)
+    early_line = batch("again", [reading("2026-04-02T08:00:00Z", 8.0)], ingested="2026-04-01T00:00:00.000Z",
+                       source_file="a/10.ndjson", line=0)
+    other_case = batch("AGAIN", None, source_file="a/11.ndjson")
+    out = curation.dedup_batches(batches_df(spark, [early_line, other_case, late_line, late_line]))
+    assert _rows(out, "batch_id", "line_number") == [("AGAIN", 0), ("again", 44)]
 
 
 def test_empty_first_copy_hides_a_full_retry(spark):
@@ -48,23 +48,20 @@ def test_null_readings_are_neither_empty_nor_exploded(spark):
     assert counts["empty_batches"] == 0 and counts["readings_total"] == 0
 
 
-def test_trapezoid_of_two_readings(spark):
-    rows = [batch("B1", [reading("2026-04-01T12:00:00Z", 50.0, 10.0), reading("2026-04-01T12:00:10Z", 60.0, 20.0)])]
+def test_units_follow_a_rate_that_turns_negative(spark):
+    times = ["2026-04-02T06:10:00Z", "2026-04-02T06:10:30Z", "2026-04-02T06:12:00Z"]
+    first, second, third = (reading(ts, 5.0, rate) for ts, rate in zip(times, [0.4, 0.8, -0.2]))
+    rows = [batch("later", [third]), batch("sooner", [second, first], line=1)]
     hourly = metering.hourly_aggregates(curated_from(spark, rows, DEVICE)).first()
-    assert hourly["delivered_units"] == 150.0
-    assert hourly["samples_count"] == 2
-    assert hourly["value_avg"] == 55.0
-    assert hourly["active_seconds"] == 10
+    # 30 s at a mean of 0.6, then 90 s at a mean of 0.3
+    assert math.isclose(hourly["delivered_units"], 18.0 + 27.0) and hourly["samples_count"] == 3
 
 
-def test_out_of_range_values(spark):
-    rows = [
-        batch("B1", [reading("2026-04-01T12:00:00Z", 500.0)]),
-        batch("B2", [reading("2026-04-01T12:01:00Z", 1001.0)], line=1),
-        batch("B3", [reading("2026-04-01T12:02:00Z", -1.0)], line=2),
-    ]
+def test_only_values_beyond_the_bounds_are_flagged(spark):
+    values = [1000.0, 1000.25, 0.0, -0.5, 42.0]
+    rows = [batch("mixed", [reading(f"2026-04-02T06:0{i}:00Z", v) for i, v in enumerate(values)])]
     r1 = quality.rule_out_of_range(curated_from(spark, rows, DEVICE))
-    assert _rows(r1, "batch_id", "severity", "details") == [("B2", "error", "1001.0"), ("B3", "error", "-1.0")]
+    assert _rows(r1, "details", "severity") == [("-0.5", "error"), ("1000.25", "error")]
 
 
 def test_bounds_nan_and_null_are_in_range(spark):
@@ -139,7 +136,7 @@ def test_spike_needs_thirty_known_values(spark):
 
 
 def test_whole_seconds_before_subtracting(spark):
-    rows = [batch("B1", [reading("2026-04-01T12:00:00.950Z", rate=1.0), reading("2026-04-01T12:01:00.293Z", rate=1.0)])]
+    rows = [batch("B1", [reading("2026-04-01T12:00:05.900Z", rate=1.0), reading("2026-04-01T12:01:05.100Z", rate=1.0)])]
     h = metering.hourly_aggregates(curated_from(spark, rows, DEVICE)).first()
     assert h["delivered_units"] == 60.0 and h["active_seconds"] == 60
 
@@ -252,3 +249,40 @@ def test_full_refresh_is_repeatable(spark, tmp_path):
     assert s["batches_total"] == 3 and s["batches_unique"] == 2 and s["batches_duplicate_discarded"] == 1
     assert s["anomalies_by_rule"]["R1"] == 1 and s["anomalies_by_rule"]["R2"] == 1
     assert s["anomalies_by_severity"]["error"] == s["anomalies_by_rule"]["R1"] + s["anomalies_by_rule"]["R4"]
+
+
+def test_a_null_winner_is_not_empty(spark):
+    rows = [batch("twice", None, line=3), batch("twice", [reading("2026-04-02T06:00:00Z")], line=4)]
+    got = reports.retry_report(batches_df(spark, rows)).first()
+    assert got["winner_empty"] is False and got["payload_differs"] is True
+
+
+def test_silent_hours_take_the_site_whose_registration_has_started(spark):
+    devices = [
+        ("dev-1", "site-b", "type_a", 60, t("2026-04-02T00:00:00Z")),
+        ("dev-1", "site-a", "type_a", 60, t("2026-04-02T04:00:00Z")),
+    ]
+    curated = curated_from(spark, [batch("one", [reading("2026-04-02T05:30:00Z")])], devices)
+    silent = quality.rule_silence(curated, devices_df(spark, devices))
+    assert [site for _, site in _rows(silent, "ts", "site_id")] == ["site-b"] * 4 + ["site-a"]
+
+
+def test_registry_rows_that_differ_by_a_microsecond_conflict(spark):
+    start = t("2026-04-02T00:00:00Z")
+    devices = [("dev-1", "site-1", "type_a", 60, start + dt.timedelta(microseconds=i)) for i in range(2)]
+    found = reports.registry_validation(devices_df(spark, devices))
+    assert _rows(found, "issue", "rows") == [("conflicting_rows", 2), ("repeated_device", 2)]
+
+
+def test_incomplete_times_are_unknown(spark):
+    texts = ["12:30", "T12", "2026", "2026-04-02", "2026-04-02T06:00:00+02:00"]
+    rows = [batch("times", [reading(text) for text in texts])]
+    got = _rows(curation.explode_readings(batches_df(spark, rows)).where("ts is not null"), "reading_pos")
+    assert got == [(4,)]
+
+
+def test_a_device_that_returns_to_a_site_starts_a_new_period(spark):
+    moves = ["site-1", "site-1", "site-2", "site-1"]
+    rows = [batch(f"b{i}", [reading(f"2026-04-02T0{i}:00:00Z")], site=s, line=9 - i) for i, s in enumerate(moves)]
+    periods = reports.device_site_timeline(curated_from(spark, rows, DEVICE))
+    assert _rows(periods, "period", "site_id", "readings") == [(1, "site-1", 2), (2, "site-2", 1), (3, "site-1", 1)]

@@ -2,7 +2,6 @@
 
 import math
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 import support
@@ -14,18 +13,48 @@ def _hourly(spark, name="sf0.01"):
     return metering.hourly_aggregates(core.curated(spark, support.data_dir(name)))
 
 
-def test_forecast_matches_a_brute_force_weighted_mean(spark):
-    hourly = _hourly(spark)
-    got = {r["device_id"]: r for r in models.usage_forecast_next_day(hourly).collect()}
-    pdf = hourly.select("device_id", "hour_utc", "delivered_units").toPandas()
-    pdf["day"] = pd.to_datetime(pdf["hour_utc"]).dt.date
-    for device, g in pdf.groupby("device_id"):
-        daily = g.groupby("day").agg(units=("delivered_units", lambda s: s.fillna(0).sum()), hours=("hour_utc", "size"))
-        daily = daily.sort_index(ascending=False).head(models.FORECAST_DAYS)
-        w = [models.FORECAST_DECAY**k for k in range(len(daily))]
-        expect = sum(wi * u / h for wi, u, h in zip(w, daily["units"], daily["hours"])) / sum(w) * 24
-        assert math.isclose(got[device]["forecast_units"], expect, rel_tol=1e-9, abs_tol=1e-6)
-        assert str(got[device]["forecast_day"]) > str(daily.index.max())
+HOURLY = (
+    "device_id string, hour_utc string, samples_count long, value_avg double, value_min double, value_max double,"
+    " delivered_units double, active_seconds long"
+)
+
+
+def _hours(spark, rows):
+    """Made-up device-hours from (device, hour, units)."""
+    full = [(d, h, 10, 50.0, 50.0, 50.0, u, 100) for d, h, u in rows]
+    return spark.createDataFrame(full, HOURLY).withColumn("hour_utc", F.col("hour_utc").cast("timestamp"))
+
+
+def test_unknown_hours_do_not_lower_a_forecast(spark):
+    rows = [("d", f"2026-04-01 {h:02d}:00:00", 10.0 if h % 2 else None) for h in range(24)]
+    assert models.usage_forecast_next_day(_hours(spark, rows)).first()["forecast_units"] == 240.0
+
+
+def test_a_forecast_uses_all_days_by_calendar_age(spark):
+    days = [1, 2, 20, 30]
+    rows = [("d", f"2026-04-{d:02d} 05:00:00", float(d)) for d in days]
+    got = models.usage_forecast_next_day(_hours(spark, rows)).first()
+    weights = [models.FORECAST_DECAY ** (30 - d) for d in days]
+    assert got["history_days"] == 4
+    assert math.isclose(got["forecast_units"], 24 * sum(w * d for w, d in zip(weights, days)) / sum(weights))
+
+
+def test_an_extreme_hour_scores_far_above_the_rest(spark):
+    rows = [("d", f"2026-04-{d:02d} 05:00:00", 1e9 if d == 9 else 10.0 + d % 3) for d in range(1, 15)]
+    scores = {r["hour_utc"].day: r["score"] for r in models.learned_anomaly_score(_hours(spark, rows)).collect()}
+    assert scores[9] > 1000 * max(v for day, v in scores.items() if day != 9)
+
+
+def test_the_same_shape_at_another_level_shares_a_cluster(spark):
+    shapes = {"day": range(8, 18), "night": range(0, 6)}
+    rows = [
+        (f"{name}-{level}", f"2026-04-01 {h:02d}:00:00", level * (1.0 if h in busy else 0.0))
+        for name, busy in shapes.items()
+        for level in (1, 1000)
+        for h in range(24)
+    ]
+    cluster = {r["device_id"]: r["cluster"] for r in models.device_profile_clusters(_hours(spark, rows), k=2).collect()}
+    assert cluster["day-1"] == cluster["day-1000"] != cluster["night-1"] == cluster["night-1000"]
 
 
 def test_anomaly_score_is_zero_for_a_device_with_constant_history(spark):
@@ -46,7 +75,7 @@ def test_clusters_cover_every_device(spark):
 
 def test_fault_risk_beats_chance_on_held_out_hours(spark):
     cur = core.curated(spark, support.data_dir("sf0.1"))
-    scored = models.fault_risk_model(cur, metering.hourly_aggregates(cur)).where(F.col("split") == "test")
+    scored = models.fault_risk_model(cur, metering.hourly_aggregates(cur)).where((F.col("split") == "test") & F.col("fault_next_hour").isNotNull())
     pdf = scored.select("fault_probability", "fault_next_hour").toPandas()
     pos = pdf[pdf.fault_next_hour == 1].fault_probability.values
     neg = pdf[pdf.fault_next_hour == 0].fault_probability.values
