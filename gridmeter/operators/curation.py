@@ -8,6 +8,8 @@ deduplication runs before the explode, so the shuffle moves batches, not reading
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,14 +42,17 @@ def non_nan(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def explode_readings(winners: DataFrame) -> DataFrame:
+def explode_readings(
+    winners: DataFrame, extra_batch: Sequence[str] = (), extra_reading: Sequence[str] = ()
+) -> DataFrame:
     """One typed row per element of each winner's readings list.
 
     Null and empty lists give no rows.  ``reading_pos`` is the 0-based index in
     the list, ``ts`` the parsed UTC instant, and a NaN ``value`` becomes null.
+    Extra batch and reading fields follow the declared ones.
     """
     batch_cols = [c for c in schemas.BATCH_COLUMNS if c != "readings" and c in winners.columns]
-    exploded = winners.select(*batch_cols, F.posexplode("readings").alias("reading_pos", "r"))
+    exploded = winners.select(*batch_cols, *extra_batch, F.posexplode("readings").alias("reading_pos", "r"))
     return exploded.select(
         *batch_cols,
         F.col("reading_pos").cast("int").alias("reading_pos"),
@@ -56,6 +61,8 @@ def explode_readings(winners: DataFrame) -> DataFrame:
         F.col("r.rate").alias("rate"),
         F.col("r.state").alias("state"),
         F.col("r.temperature").alias("temperature"),
+        *extra_batch,
+        *[F.col("r")[name].alias(name) for name in extra_reading],
     )
 
 
@@ -84,10 +91,13 @@ def split_commissioning(readings: DataFrame, devices: DataFrame) -> tuple[DataFr
     return kept, dropped
 
 
-def curate_readings(winners: DataFrame, devices: DataFrame) -> DataFrame:
+def curate_readings(
+    winners: DataFrame, devices: DataFrame, extra_batch: Sequence[str] = (), extra_reading: Sequence[str] = ()
+) -> DataFrame:
     """Curated readings: exploded winners minus readings taken before commissioning."""
-    kept, _ = split_commissioning(explode_readings(winners), devices)
-    return kept.select(*[c for c in schemas.CURATED_COLUMNS if c in kept.columns])
+    kept, _ = split_commissioning(explode_readings(winners, extra_batch, extra_reading), devices)
+    declared = [c for c in schemas.CURATED_COLUMNS if c in kept.columns]
+    return kept.select(*declared, *extra_batch, *extra_reading)
 
 
 def pre_commissioning_dropped(winners: DataFrame, devices: DataFrame) -> DataFrame:

@@ -2,51 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter import schemas
+from gridmeter.functions import parse_instant
 
 
-def ingest_funnel(batches: DataFrame, winners: DataFrame, kept: DataFrame, dropped: DataFrame) -> DataFrame:
-    """One row of ingestion counters from the stage outputs.
+def ingest_funnel(batches: DataFrame, winners: DataFrame, devices: DataFrame) -> DataFrame:
+    """One row of ingestion counters: all ``batches`` read, and the ``winners`` kept of them.
 
-    The stages are tagged and unioned so that a single aggregation computes all
-    counters; no stage output is collected to the driver.
+    Readings are counted inside their batch, never multiplied into rows.  A
+    device registered several times counts each reading once per registry row,
+    as curation does.
     """
-    raw = batches.select(
-        F.lit("raw").alias("_stage"), "source_file", "batch_id", F.lit(None).cast("long").alias("_n")
+    raw = batches.agg(
+        F.count_distinct("source_file").alias("files_read"), F.count(F.lit(1)).alias("batches_total")
     )
-    win = winners.select(
-        F.lit("winner").alias("_stage"),
-        F.lit(None).cast("string").alias("source_file"),
-        F.lit(None).cast("string").alias("batch_id"),
-        F.size("readings").cast("long").alias("_n"),
+    by_device = Window.partitionBy("device_id").orderBy(F.col("_start").asc_nulls_first())
+    registry = (
+        devices.groupBy("device_id", F.col("commissioned_at").alias("_start"))
+        .agg(F.count(F.lit(1)).alias("_listed"))
+        .withColumn("_first", F.row_number().over(by_device) == 1)
     )
-    nulls = [F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("string").alias("batch_id")]
-    keep = kept.select(F.lit("kept").alias("_stage"), *nulls, F.lit(None).cast("long").alias("_n"))
-    drop = dropped.select(F.lit("dropped").alias("_stage"), *nulls, F.lit(None).cast("long").alias("_n"))
-    tagged = raw.unionByName(win).unionByName(keep).unionByName(drop)
-    stage = F.col("_stage")
-    is_raw = stage == "raw"
-    counts = tagged.agg(
-        F.count_distinct(F.when(is_raw, F.col("source_file"))).alias("files_read"),
-        F.count_if(is_raw).alias("batches_total"),
-        F.count_distinct(F.when(is_raw, F.col("batch_id"))).alias("batches_unique"),
-        F.count_if((stage == "winner") & (F.col("_n") == 0)).alias("empty_batches"),
-        F.coalesce(F.sum(F.when(stage == "winner", F.greatest(F.col("_n"), F.lit(0)))), F.lit(0)).alias(
-            "readings_total"
-        ),
-        F.count_if(stage == "dropped").alias("pre_commissioning_dropped"),
-        F.count_if(stage == "kept").alias("readings_kept"),
+    sizes = winners.select(
+        "batch_id", "device_id", F.col("readings.ts").alias("_ts"), F.size("readings.ts").alias("_n")
+    ).join(registry, "device_id", "left")
+    # Each winner meets one row per commissioning time; batch counters take the first of them.
+    first = F.coalesce(F.col("_first"), F.lit(True))
+    listed = F.coalesce(F.col("_listed"), F.lit(1))
+    readings = F.greatest(F.col("_n"), F.lit(0))
+    early = F.when(
+        F.col("_start").isNotNull() & (F.col("_n") > 0),
+        F.size(F.filter("_ts", lambda ts: parse_instant(ts) < F.col("_start"))),
+    ).otherwise(F.lit(0))
+    kept = sizes.agg(
+        F.count_if(first & F.col("batch_id").isNotNull()).alias("batches_unique"),
+        F.count_if(first & (F.col("_n") == 0)).alias("empty_batches"),
+        F.sum(F.when(first, readings)).alias("readings_total"),
+        F.sum(early * listed).alias("pre_commissioning_dropped"),
+        F.sum((readings - early) * listed).alias("readings_kept"),
     )
-    return counts.select(
-        *[
-            (F.col("batches_total") - F.col("batches_unique")).alias(c)
-            if c == "batches_duplicate_discarded"
-            else F.col(c).cast("long").alias(c)
-            for c in schemas.FUNNEL_COLUMNS
-        ]
+    both = raw.unionByName(kept, allowMissingColumns=True)
+    counts = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in both.columns])
+    discarded = F.col("batches_total") - F.col("batches_unique")
+    return counts.withColumn("batches_duplicate_discarded", discarded).select(
+        *[F.col(c).cast("long").alias(c) for c in schemas.FUNNEL_COLUMNS]
     )
 
 

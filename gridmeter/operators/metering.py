@@ -8,6 +8,8 @@ Segments never cross an hour, and late batches count in their event hour.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +20,13 @@ from gridmeter.operators.sequence import event_order
 MAX_ACTIVE_SECONDS = 3600
 
 
-def _hour_window() -> Window:
-    return Window.partitionBy("device_id", "hour_utc").orderBy(*event_order())
+def _hour_window(by: Sequence[str] = ()) -> Window:
+    return Window.partitionBy("device_id", "hour_utc", *by).orderBy(*event_order())
 
 
-def paired_readings(curated: DataFrame) -> DataFrame:
+def paired_readings(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Timed readings with their hour, whole seconds and the next reading of the same device-hour."""
-    w = _hour_window()
+    w = _hour_window(by)
     rows = curated.where(F.col("ts").isNotNull()).withColumn("hour_utc", floor_hour("ts"))
     return (
         rows.withColumn("_s", epoch_seconds("ts"))
@@ -54,25 +56,27 @@ def reading_segments(curated: DataFrame) -> DataFrame:
     )
 
 
-def hourly_aggregates(curated: DataFrame) -> DataFrame:
+def hourly_aggregates(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Samples, value statistics, delivered units and active seconds per device and hour.
 
     ``site_id`` and ``device_type`` come from the hour's first reading.  A group
     with one reading delivers 0.0 units; any null rate in a larger group makes
-    the units null.  Active seconds are clamped to 0..3600.
+    the units null.  Active seconds are clamped to 0..3600.  Columns named in
+    ``by`` divide device-hours further and lead the result.
 
     All figures are window aggregates over the (device, hour) partition that
     the pairing window already built, read off the hour's first row; this
     avoids a second grouping and the sort-based aggregation that carrying the
     first reading's text columns through a grouping would need.
     """
-    p = paired_readings(curated)
-    whole = Window.partitionBy("device_id", "hour_utc")
+    p = paired_readings(curated, by)
+    whole = Window.partitionBy("device_id", "hour_utc", *by)
     has_next = F.col("_next_s").isNotNull()
     dt = F.col("_next_s") - F.col("_s")
     segment = F.when(has_next, F.lit(0.5) * (F.col("rate") + F.col("next_rate")) * dt)
     active_dt = F.when(has_next & (F.col("state") == "ACTIVE"), dt)
     g = p.select(
+        *by,
         "device_id",
         "site_id",
         "device_type",
@@ -93,6 +97,7 @@ def hourly_aggregates(curated: DataFrame) -> DataFrame:
     )
     active = F.least(F.greatest(F.coalesce(F.col("_active"), F.lit(0)), F.lit(0)), F.lit(MAX_ACTIVE_SECONDS))
     return g.select(
+        *by,
         "device_id",
         "site_id",
         "device_type",
@@ -125,3 +130,28 @@ def hourly_billing(hourly: DataFrame, rate_card: DataFrame) -> DataFrame:
         (F.col("total_delivered_units") * F.col("unit_price")).alias("amount"),
         "currency",
     ).select(*schemas.BILLING_COLUMNS)
+
+
+def bill_lineage(curated: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """Landed files behind each site bill, with the batches and readings each file gave it.
+
+    A reading belongs to the bills of its device-hour, whose site and device type
+    are those of the hour's first reading.  Every reading counts once, however
+    many prices its type has in a currency; unpriced hours give no row.
+    """
+    w = _hour_window()
+    rows = (
+        curated.where(F.col("ts").isNotNull())
+        .select("device_id", "site_id", "device_type", "ts", "batch_id", "reading_pos", "source_file")
+        .withColumn("hour_utc", floor_hour("ts"))
+        .withColumn("_site", F.first("site_id").over(w))
+        .withColumn("_type", F.first("device_type").over(w))
+        .where(F.col("_site").isNotNull())
+    )
+    by_file = rows.groupBy(
+        F.col("_site").alias("site_id"), "hour_utc", F.col("_type").alias("device_type"), "source_file"
+    ).agg(F.count_distinct("batch_id").alias("batches"), F.count(F.lit(1)).alias("readings"))
+    currencies = rate_card.select("device_type", "currency").distinct()
+    return by_file.join(currencies, "device_type").select(
+        "site_id", "hour_utc", "device_type", "currency", "source_file", "batches", "readings"
+    )

@@ -119,9 +119,7 @@ def detect_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Batch and reading counts at each ingestion stage."""
     t = load(spark, folder)
-    win = curation.dedup_batches(t.reading_batches)
-    kept, dropped = curation.split_commissioning(curation.explode_readings(win), t.devices)
-    return funnel.ingest_funnel(t.reading_batches, win, kept, dropped)
+    return funnel.ingest_funnel(t.reading_batches, curation.dedup_batches(t.reading_batches), t.devices)
 
 
 def anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gridmeter.operators import curation, graph, metering, quality, reports, sketches
+from gridmeter.operators import curation, graph, ledger, line_fields, metering, quality, reports, sketches
 from gridmeter.plans.core import curated, load, winners
-from gridmeter.sources import parse_batch_lines
+from gridmeter.sources import classify_lines, parse_batch_lines
 
 # Default moment for bills as they stood part-way through the data.
 DEFAULT_AS_OF = "2026-03-16T00:00:00Z"
 
+# Fields that newer devices add to their batches: firmware version and signal data.
+DEVICE_FIELDS = "fw STRING, meta STRUCT<rssi: BIGINT, note: STRING>"
+
 
 def _hourly(spark: SparkSession, folder: str) -> DataFrame:
     return metering.hourly_aggregates(curated(spark, folder))
@@ -235,3 +240,30 @@ def merge_late_landing(spark: SparkSession, folder: str) -> DataFrame:
     t = load(spark, folder)
     parsed, _ = parse_batch_lines(t.batch_lines)
     return curation.merge_batches(t.reading_batches, parsed)
+
+
+def batch_field_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, wrongly typed and unknown fields of the raw batch lines."""
+    return line_fields.field_report(classify_lines(load(spark, folder).batch_lines))
+
+
+def curate_extra_fields(
+    spark: SparkSession, folder: str, extra_batch: str = DEVICE_FIELDS, extra_reading: str = ""
+) -> DataFrame:
+    """Curated readings of the raw batch lines, with further batch and reading fields given as DDL text."""
+    t = load(spark, folder)
+    of_batch, of_reading = (T.StructType.fromDDL(d) if d else T.StructType([]) for d in (extra_batch, extra_reading))
+    parsed, _ = parse_batch_lines(t.batch_lines, of_batch, of_reading)
+    kept = curation.dedup_batches(parsed.where(F.col("batch_id").isNotNull()))
+    return curation.curate_readings(kept, t.devices, of_batch.names, of_reading.names)
+
+
+def bill_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files that each site bill rests on."""
+    return metering.bill_lineage(curated(spark, folder), load(spark, folder).rate_card)
+
+
+def billing_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances and postings of site bills for each day of deliveries."""
+    t = load(spark, folder)
+    return ledger.billing_ledger(t.reading_batches, t.devices, t.rate_card)

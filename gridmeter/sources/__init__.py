@@ -1,6 +1,14 @@
 """Readers for the telemetry tables and the raw NDJSON landing files."""
 
-from gridmeter.sources.landing import parse_batch_lines, read_ndjson_lines
-from gridmeter.sources.tables import TelemetryTables, read_csv_dimension, read_table
+from gridmeter.sources.landing import classify_lines, parse_batch_lines, read_ndjson_lines
+from gridmeter.sources.tables import LandingDirectory, TelemetryTables, read_csv_dimension, read_table
 
-__all__ = ["TelemetryTables", "parse_batch_lines", "read_csv_dimension", "read_ndjson_lines", "read_table"]
+__all__ = [
+    "LandingDirectory",
+    "TelemetryTables",
+    "classify_lines",
+    "parse_batch_lines",
+    "read_csv_dimension",
+    "read_ndjson_lines",
+    "read_table",
+]

@@ -8,105 +8,142 @@ aside in a quarantine with its provenance and raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmeter import schemas
 
-# Reading fields decoded as text first, so that "52.1", 52.1 and NaN all survive.
-_RAW_READING = T.StructType([T.StructField(f.name, T.StringType()) for f in schemas.READING.fields])
-_RAW_BATCH = T.StructType(
-    [T.StructField(f.name, T.StringType()) for f in schemas.BATCH.fields if f.name != "readings"]
-    + [T.StructField("readings", T.ArrayType(_RAW_READING))]
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+NO_FIELDS = T.StructType([])
+
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# Plain and scientific notation; a cast alone would also take "12d" and hexadecimal text.
+_NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def read_ndjson_lines(spark: SparkSession, folder: str, glob: str = "*.ndjson") -> DataFrame:
     """One row per physical line of the landing files: ``source_file, line_number, line``.
 
-    Each file is read whole so that ``line_number`` is the 0-based physical line
-    index; landing files hold one arrival hour each, which keeps them small.
-    ``source_file`` is the path relative to ``folder``.
+    Large files are read in several splits.  ``line_number`` is the 0-based
+    physical line: the position in the split plus the lines of the file's
+    earlier splits, taken from a table with one row per split.  ``source_file``
+    is the file's name.
     """
-    base = folder.rstrip("/")
-    files = spark.read.text(base, wholetext=True, pathGlobFilter=glob).select(
-        F.col("_metadata.file_path").alias("path"), F.col("value").alias("text")
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=glob).select(
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
     )
-    lines = files.select(
-        "path",
-        F.posexplode(F.split(F.col("text"), "\r?\n")).alias("line_number", "line"),
-        F.size(F.split(F.col("text"), "\r?\n")).alias("n_parts"),
-        F.endswith(F.col("text"), F.lit("\n")).alias("ends_newline"),
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        text.groupBy("_file", "_block")
+        .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+        .drop("_lines")
     )
-    # A final newline leaves one empty element after it, which is not a line.
-    lines = lines.where(~(F.col("ends_newline") & (F.col("line_number") == F.col("n_parts") - 1)))
-    rel = F.regexp_replace(F.url_decode(F.col("path")), r"^.*?/" + _tail_pattern(base), "")
-    return lines.select(
-        rel.alias("source_file"), F.col("line_number").cast("long").alias("line_number"), "line"
+    # Names come with percent escapes, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    return text.join(splits, ["_file", "_block"]).select(
+        name.alias("source_file"),
+        (F.col("_id") - F.col("_first") + F.col("_before")).alias("line_number"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
 
 
-def _tail_pattern(base: str) -> str:
-    import re
-
-    name = base.rsplit("/", 1)[-1]
-    return re.escape(name) + "/"
+def count_files(spark: SparkSession, folder: str, glob: str = "*.ndjson") -> int:
+    """Number of landing files, those without any line included."""
+    return len(spark.read.text(folder, pathGlobFilter=glob).inputFiles())
 
 
 def _to_double(c: Column) -> Column:
     """JSON number or numeric text as a double; NaN and other text become null."""
-    d = c.try_cast("double")
-    return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+    return F.when(c.rlike(_NUMERIC_TEXT), c.try_cast("double"))
 
 
-def _is_object(line: Column) -> Column:
-    return F.startswith(F.trim(line), F.lit("{"))
+def _is_one_object(line: Column) -> Column:
+    """Whether the text is exactly one JSON object.
 
+    The line is parsed as the first of two elements of an array.  Anything after
+    the object breaks the array, or changes the number of its elements.
+    """
+    elements = F.from_json(
+        F.concat(F.lit("["), line, F.lit(',{"end of line":true}]')),
+        "array<struct<`end of line`: boolean>>",
+        _JSON_OPTIONS,
+    )
+    return F.coalesce(
+        (F.size(elements) == 2) & F.get(elements, F.lit(0)).isNotNull() & F.get(elements, F.lit(1))["end of line"],
+        F.lit(False),
+    )
 
-def parse_batch_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``source_file, line_number, line`` rows into parsed batches and a quarantine.
 
-    Returns ``(batches, quarantine)``.  ``batches`` has the batch columns with
-    typed reading fields; ``quarantine`` keeps ``source_file, line_number, line,
-    reason`` for every line that is blank, truncated or not a JSON object.
+def _as_text(fields: list[T.StructField]) -> list[T.StructField]:
+    return [T.StructField(f.name, T.StringType()) for f in fields]
+
+
+def classify_lines(
+    lines: DataFrame, extra_batch: T.StructType = NO_FIELDS, extra_reading: T.StructType = NO_FIELDS
+) -> DataFrame:
+    """Every line with its batch columns, its provenance, its raw text and a ``reason``.
+
+    ``reason`` is null for a line that is one JSON object; other lines have null
+    batch columns and the reason ``blank``, ``not_an_object`` or
+    ``malformed_json``.  The extra fields are kept with the types asked for; a
+    value of another type gives null.
     """
-    parsed = lines.select(
-        "source_file",
-        "line_number",
-        "line",
-        F.from_json(
-            F.col("line"),
-            T.StructType(_RAW_BATCH.fields + [T.StructField("_corrupt", T.StringType())]),
-            {**_JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt"},
-        ).alias("j"),
+    reading = T.StructType(_as_text(schemas.READING.fields) + extra_reading.fields)
+    plain = [f for f in schemas.BATCH.fields if f.name != "readings"]
+    batch = T.StructType(
+        _as_text(plain) + [T.StructField("readings", T.ArrayType(reading))] + extra_batch.fields
     )
-    ok = (
-        _is_object(F.col("line"))
-        & F.col("j").isNotNull()
-        & F.col("j._corrupt").isNull()
-    )
-    readings = F.transform(
-        F.col("j.readings"),
-        lambda r: F.struct(
-            r["ts"].alias("ts"),
-            _to_double(r["value"]).alias("value"),
-            _to_double(r["rate"]).alias("rate"),
-            r["state"].alias("state"),
-            _to_double(r["temperature"]).alias("temperature"),
-        ),
+    line = F.col("line")
+    reason = (
+        F.when(_is_one_object(line), F.lit(None).cast("string"))
+        .when(line.isNull() | line.rlike(r"^\s*$"), F.lit("blank"))
+        .when(~line.rlike(r"^\s*\{"), F.lit("not_an_object"))
+        .otherwise(F.lit("malformed_json"))
     )
-    batches = parsed.where(ok).select(
-        *[F.col(f"j.{f.name}").alias(f.name) for f in schemas.BATCH.fields if f.name != "readings"],
-        readings.alias("readings"),
+    judged = lines.select("source_file", "line_number", "line", reason.alias("reason"))
+    parsed = judged.withColumn("_j", F.from_json(F.when(F.col("reason").isNull(), line), batch, _JSON_OPTIONS))
+
+    def typed(r: Column) -> Column:
+        declared = [
+            (_to_double(r[f.name]) if isinstance(f.dataType, T.DoubleType) else r[f.name]).alias(f.name)
+            for f in schemas.READING.fields
+        ]
+        return F.struct(*declared, *[r[f.name].alias(f.name) for f in extra_reading.fields])
+
+    return parsed.select(
+        *[F.col("_j")[f.name].alias(f.name) for f in plain],
+        F.transform(F.col("_j")["readings"], typed).alias("readings"),
         "source_file",
         "line_number",
+        *[F.col("_j")[f.name].alias(f.name) for f in extra_batch.fields],
+        "line",
+        "reason",
     )
-    reason = (
-        F.when(F.trim(F.col("line")) == "", F.lit("blank"))
-        .when(~_is_object(F.col("line")), F.lit("not_an_object"))
-        .otherwise(F.lit("malformed_json"))
+
+
+def parse_batch_lines(
+    lines: DataFrame, extra_batch: T.StructType = NO_FIELDS, extra_reading: T.StructType = NO_FIELDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split ``source_file, line_number, line`` rows into parsed batches and a quarantine.
+
+    Returns ``(batches, quarantine)``.  ``batches`` has the batch columns with
+    typed reading fields, then the extra batch fields; ``quarantine`` keeps
+    ``source_file, line_number, line, reason`` for every other line.
+    """
+    classified = classify_lines(lines, extra_batch, extra_reading)
+    batches = classified.where(F.col("reason").isNull()).drop("line", "reason")
+    quarantine = classified.where(F.col("reason").isNotNull())
+    return batches, quarantine.select("source_file", "line_number", "line", "reason")
+
+
+def count_lines(classified: DataFrame) -> DataFrame:
+    """Lines read, parsed and quarantined per file, from :func:`classify_lines`."""
+    return classified.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(F.col("reason").isNull()).alias("lines_parsed"),
+        F.count_if(F.col("reason").isNotNull()).alias("lines_quarantined"),
     )
-    quarantine = parsed.where(~ok).select("source_file", "line_number", "line", reason.alias("reason"))
-    return batches, quarantine

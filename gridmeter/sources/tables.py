@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from gridmeter import schemas
 from gridmeter.session import configure
+from gridmeter.sources.landing import count_files, parse_batch_lines, read_ndjson_lines
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +23,31 @@ def read_csv_dimension(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST")
 
 
+@dataclass(frozen=True)
+class LandingDirectory:
+    """A directory with ``raw/readings/*.ndjson``, ``devices.csv`` and ``rate_card.csv``."""
+
+    path: str
+    readings_glob: str = "*.ndjson"
+
+    def _at(self, name: str) -> str:
+        return f"{self.path.rstrip('/')}/{name}"
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """Physical lines of the readings files; ``source_file`` is the path below the directory."""
+        lines = read_ndjson_lines(spark, self._at("raw/readings"), self.readings_glob)
+        return lines.withColumn("source_file", F.concat(F.lit("raw/readings/"), F.col("source_file")))
+
+    def count_files(self, spark: SparkSession) -> int:
+        return count_files(spark, self._at("raw/readings"), self.readings_glob)
+
+    def devices(self, spark: SparkSession) -> DataFrame:
+        return read_csv_dimension(spark, self._at("devices.csv"), schemas.DEVICES)
+
+    def rate_card(self, spark: SparkSession) -> DataFrame:
+        return read_csv_dimension(spark, self._at("rate_card.csv"), schemas.RATE_CARD)
+
+
 @dataclass(frozen=True)
 class TelemetryTables:
     """The four input tables of one data folder."""
@@ -58,13 +84,9 @@ class TelemetryTables:
         bad lines; otherwise such lines are left out (see
         :func:`gridmeter.sources.landing.parse_batch_lines` for the quarantine).
         """
-        from gridmeter.sources.landing import parse_batch_lines, read_ndjson_lines
-
         configure(spark)
-        base = data_dir.rstrip("/")
-        lines = read_ndjson_lines(spark, f"{base}/raw/readings", readings_glob).withColumn(
-            "source_file", F.concat(F.lit("raw/readings/"), F.col("source_file"))
-        )
+        landing = LandingDirectory(data_dir, readings_glob)
+        lines = landing.lines(spark)
         batches, bad = parse_batch_lines(lines)
         if strict:
             first_bad = bad.orderBy("source_file", "line_number").limit(3).collect()
@@ -73,7 +95,7 @@ class TelemetryTables:
                 raise ValueError(f"unreadable batch lines: {where}")
         return cls(
             reading_batches=batches.select(*schemas.BATCH_COLUMNS),
-            devices=read_csv_dimension(spark, f"{base}/devices.csv", schemas.DEVICES),
-            rate_card=read_csv_dimension(spark, f"{base}/rate_card.csv", schemas.RATE_CARD),
+            devices=landing.devices(spark),
+            rate_card=landing.rate_card(spark),
             batch_lines=lines,
         )

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from gridmeter import schemas
 from gridmeter.functions import floor_hour, python_float_text
 from gridmeter.operators import curation, funnel, metering, quality
-from gridmeter.sources import parse_batch_lines
+from gridmeter.sources.landing import classify_lines, count_lines, parse_batch_lines
 from gridmeter.streaming.store import EpochStore
 
 LANDED_SCHEMA = T.StructType(
@@ -43,6 +43,15 @@ LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+QUARANTINE_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+LINE_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("lines_read", T.LongType()),
+        T.StructField("lines_parsed", T.LongType()),
+        T.StructField("lines_quarantined", T.LongType()),
+    ]
+)
 
 SINKS = ("curated", "hourly", "billing", "alerts", "spikes", "silence", "funnel", "status")
 _NEEDS = {"billing": {"hourly"}}
@@ -165,19 +174,12 @@ class TelemetryStream:
             curation.dedup_batches(landed).join(seen, "batch_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         )
         store.write("batch_ids", epoch, fresh.select("batch_id"))
-        kept, dropped = curation.split_commissioning(curation.explode_readings(fresh), self.devices)
-        new_rows = kept.select(*schemas.CURATED_COLUMNS)
-        store.write("curated", epoch, new_rows)
+        store.write("curated", epoch, curation.curate_readings(fresh, self.devices))
         new_rows = store.read_or_empty("curated", CURATED_SCHEMA).where(F.col("epoch") == epoch).drop("epoch")
         every_row = store.read_or_empty("curated", CURATED_SCHEMA).where(F.col("epoch") <= epoch).drop("epoch")
 
         if "funnel" in self.sinks:
-            # Only ids no earlier epoch ingested are new unique batches.
-            new_ids = fresh.count()
-            counts = funnel.ingest_funnel(landed, fresh, new_rows, dropped).withColumn(
-                "batches_unique", F.lit(new_ids).cast("long")
-            ).withColumn("batches_duplicate_discarded", F.col("batches_total") - F.col("batches_unique"))
-            store.write("funnel", epoch, counts)
+            store.write("funnel", epoch, funnel.ingest_funnel(landed, fresh, self.devices))
         if "alerts" in self.sinks:
             store.write("alerts", epoch, self._alert_rows(new_rows))
         if "status" in self.sinks:
@@ -344,24 +346,16 @@ class LineStream:
         parsed, bad = parse_batch_lines(lines)
         self.store.write("parsed", epoch, parsed)
         self.store.write("quarantine", epoch, bad)
-        # Every line read is either parsed or quarantined.
-        kinds = parsed.select(F.lit(True).alias("_ok")).unionByName(bad.select(F.lit(False).alias("_ok")))
-        counts = kinds.agg(
-            F.count(F.lit(1)).alias("lines_read"),
-            F.count_if("_ok").alias("lines_parsed"),
-            F.count_if(~F.col("_ok")).alias("lines_quarantined"),
-        )
-        self.store.write("line_counts", epoch, counts)
+        self.store.write("line_counts", epoch, count_lines(classify_lines(lines)))
         lines.unpersist()
 
     def parsed(self) -> DataFrame:
-        df = self.store.read("parsed")
-        return df.drop("epoch") if df is not None else None
+        return self.store.read_or_empty("parsed", LANDED_SCHEMA).drop("epoch")
 
     def quarantine(self) -> DataFrame:
-        df = self.store.read("quarantine")
-        return df.drop("epoch") if df is not None else None
+        return self.store.read_or_empty("quarantine", QUARANTINE_SCHEMA).drop("epoch")
 
     def line_counts(self) -> DataFrame:
-        df = self.store.read("line_counts")
-        return df.agg(*[F.sum(c).cast("long").alias(c) for c in ("lines_read", "lines_parsed", "lines_quarantined")])
+        """Lines read, parsed and quarantined per landed file."""
+        counts = self.store.read_or_empty("line_counts", LINE_COUNTS_SCHEMA)
+        return counts.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in LINE_COUNTS_SCHEMA.names[1:]])

@@ -43,8 +43,7 @@ def test_null_readings_are_neither_empty_nor_exploded(spark):
     winners = curation.dedup_batches(b)
     assert curation.empty_batches(winners).count() == 0
     assert curation.explode_readings(winners).count() == 0
-    kept, dropped = curation.split_commissioning(curation.explode_readings(winners), devices_df(spark, DEVICE))
-    counts = funnel.ingest_funnel(b, winners, kept, dropped).first()
+    counts = funnel.ingest_funnel(b, winners, devices_df(spark, DEVICE)).first()
     assert counts["empty_batches"] == 0 and counts["readings_total"] == 0
 
 

@@ -4,9 +4,11 @@ import json
 
 import pytest
 
+from gridmeter.operators.line_fields import field_report
 from gridmeter.plans.refresh import run_full_refresh
 from gridmeter.sources import TelemetryTables
-from gridmeter.sources.landing import read_ndjson_lines
+from gridmeter import __main__ as command_line
+from gridmeter.sources.landing import classify_lines, count_files, parse_batch_lines, read_ndjson_lines
 
 # Batches, devices and prices below are made up for the test.
 
@@ -72,3 +74,91 @@ def test_a_bad_line_fails_the_strict_load(spark, tmp_path, bad):
     folder = _landing(tmp_path, [_batch("B1", []), bad, _batch("B2", [])])
     with pytest.raises(ValueError, match="2026-04-01T00.ndjson:1"):
         TelemetryTables.from_landing(spark, folder)
+
+
+def _lines(spark, texts):
+    return spark.createDataFrame([("f", i, x) for i, x in enumerate(texts)], "source_file string, line_number long, line string")
+
+
+def test_only_lines_of_one_json_object_are_batches(spark):
+    # Deliberately corrupted lines, made up for the test.
+    texts = {
+        '{"batch_id":"a"}': None,
+        '\t{"batch_id":"a"} ': None,
+        '{"batch_id":"a","readings":7}': None,
+        "{}": None,
+        '{"batch_id":"a"} junk': "malformed_json",
+        '{"batch_id":"a"}{"batch_id":"b"}': "malformed_json",
+        '{"batch_id":"a"},{"batch_id":"b"}': "malformed_json",
+        '{"batch_id":"a"},"readings":{}': "malformed_json",
+        '{"batch_id":"a"}] {}': "malformed_json",
+        "{'batch_id':'a'}": "malformed_json",
+        '{"batch_id":"a","readings":[': "malformed_json",
+        '[{"batch_id":"a"}]': "not_an_object",
+        "null": "not_an_object",
+        " \t": "blank",
+        "": "blank",
+    }
+    got = classify_lines(_lines(spark, list(texts))).orderBy("line_number").collect()
+    assert {r["line"]: r["reason"] for r in got} == texts
+    assert all((r["batch_id"] == "a") == ('"a"' in r["line"] and r["reason"] is None) for r in got)
+
+
+def test_only_numeric_text_becomes_a_number(spark):
+    values = {'"12.5"': 12.5, "-3": -3.0, '"1e2"': 100.0, '" 4 "': 4.0, '"12d"': None, '"0x1p3"': None, "NaN": None, '"n/a"': None, "true": None}
+    line = '{"readings":[' + ",".join(f'{{"value":{v}}}' for v in values) + "]}"
+    batches, bad = parse_batch_lines(_lines(spark, [line]))
+    assert [r["value"] for r in batches.first()["readings"]] == list(values.values())
+    assert bad.count() == 0
+
+
+def test_line_numbers_hold_when_files_are_read_in_splits(spark, tmp_path):
+    name = "hour+02 a%2B.ndjson"
+    (tmp_path / name).write_text("".join(f"{i}\r\n" for i in range(400)) + "400")
+    (tmp_path / "empty.ndjson").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        lines = read_ndjson_lines(spark, str(tmp_path))
+        assert lines.select("line").rdd.getNumPartitions() > 1
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r["source_file"] for r in rows} == {name}
+    assert sorted((r["line_number"], r["line"]) for r in rows) == [(i, str(i)) for i in range(401)]
+    assert count_files(spark, str(tmp_path)) == 2
+
+
+def test_field_report_names_missing_mistyped_and_unknown_fields(spark):
+    texts = [
+        '{"batch_id":"a","Batch_id":"b","readings":[{"value":"5","rate":NaN},{"value":1},3]}',
+        '{"batch_id":4,"readings":null}',
+        "not a batch",
+    ]
+    rows = field_report(classify_lines(_lines(spark, texts))).collect()
+    got = {tuple(r[:3]): tuple(r[3:]) for r in rows}
+    assert got["batch", "batch_id", "string"] == ("ok", 1, 1)
+    assert got["batch", "batch_id", "number"] == ("wrong_type", 1, 1)
+    assert got["batch", "Batch_id", "string"] == ("unknown", 1, 1)
+    assert got["batch", "site_id", "absent"] == ("missing", 2, 2)
+    assert got["batch", "readings", "null"] == ("missing", 1, 1)
+    assert got["reading", "value", "string"] == ("wrong_type", 1, 1)
+    assert got["reading", "rate", "number"] == ("ok", 1, 1)
+    assert got["reading", "ts", "absent"] == ("missing", 2, 1)
+
+
+def test_command_line_sets_bad_lines_aside(spark, tmp_path):
+    no_site = json.dumps({"batch_id": "B3", "device_id": "pump-7", "device_type": "type_a", "readings": []})
+    lines = [_batch("B1", [_reading("2026-04-01T00:00:00.000Z", 50.0)]), "oops", no_site]
+    out = str(tmp_path / "out")
+    folder = _landing(tmp_path, lines)
+    for _ in range(2):
+        command_line.main(["--data-dir", folder, "--out-dir", out])
+        summary = spark.read.json(f"{out}/dq_summary.json").first()
+        assert (summary["files_read"], summary["batches_total"], summary["lines_quarantined"]) == (2, 1, 2)
+        bad = spark.read.parquet(f"{out}/lines_quarantined").orderBy("line_number").collect()
+        assert [tuple(r) for r in bad] == [
+            ("raw/readings/2026-04-01T00.ndjson", 1, "oops", "not_an_object"),
+            ("raw/readings/2026-04-01T00.ndjson", 2, no_site, "missing_id"),
+        ]
+        assert spark.read.parquet(f"{out}/readings_curated").count() == 1
