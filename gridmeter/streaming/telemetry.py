@@ -73,6 +73,10 @@ CURATED_SCHEMA = T.StructType(
         T.StructField("temperature", T.DoubleType()),
     ]
 )
+# Stored readings are kept in folders by event day, counted modulo this number: about three
+# years of days stay apart, and devices with broken clocks cannot add folders without end.
+DAY_FOLDERS = 1_024
+STORED_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("day_folder", T.IntegerType())])
 IDS_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
 ANOMALY_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampType() if c == "ts" else T.StringType()) for c in schemas.ANOMALY_COLUMNS]
@@ -119,6 +123,11 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
+def _day_folder():
+    """Folder number of a reading's event day; -1 for readings without a time."""
+    return F.coalesce(F.pmod(F.unix_date(F.to_date("ts")), F.lit(DAY_FOLDERS)), F.lit(-1))
+
+
 class TelemetryStream:
     """A restartable stream from a landing folder of batch files to the stored tables in ``state_dir``."""
 
@@ -174,9 +183,11 @@ class TelemetryStream:
             curation.dedup_batches(landed).join(seen, "batch_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         )
         store.write("batch_ids", epoch, fresh.select("batch_id"))
-        store.write("curated", epoch, curation.curate_readings(fresh, self.devices))
-        new_rows = store.read_or_empty("curated", CURATED_SCHEMA).where(F.col("epoch") == epoch).drop("epoch")
-        every_row = store.read_or_empty("curated", CURATED_SCHEMA).where(F.col("epoch") <= epoch).drop("epoch")
+        curated = curation.curate_readings(fresh, self.devices)
+        store.write("curated", epoch, curated.withColumn("day_folder", _day_folder()), by="day_folder")
+        stored = store.read_or_empty("curated", STORED_SCHEMA)
+        new_rows = stored.where(F.col("epoch") == epoch).drop("epoch", "day_folder")
+        every_row = stored.where(F.col("epoch") <= epoch).drop("epoch", "day_folder")
 
         if "funnel" in self.sinks:
             store.write("funnel", epoch, funnel.ingest_funnel(landed, fresh, self.devices))
@@ -185,7 +196,7 @@ class TelemetryStream:
         if "status" in self.sinks:
             store.write("status", epoch, self._status_rows(new_rows))
         if "hourly" in self.sinks:
-            self._restate_hours(new_rows, every_row, epoch)
+            self._restate_hours(new_rows, epoch)
         if "spikes" in self.sinks:
             self._rejudge_spikes(new_rows, every_row, epoch)
         if "silence" in self.sinks:
@@ -253,10 +264,17 @@ class TelemetryStream:
             F.col("s.reading_pos").alias("reading_pos"),
         )
 
-    def _restate_hours(self, new_rows: DataFrame, every_row: DataFrame, epoch: int) -> None:
+    def same_days(self, epoch: int) -> DataFrame:
+        """Readings stored up to ``epoch`` on the days for which it brought any; other folders are not read."""
+        stored = self.store.read_or_empty("curated", STORED_SCHEMA)
+        brought = stored.where(F.col("epoch") == epoch).select("day_folder").distinct()
+        folders = [r["day_folder"] for r in brought.collect()]  # at most DAY_FOLDERS + 1 numbers
+        return stored.where((F.col("epoch") <= epoch) & F.col("day_folder").isin(folders)).drop("epoch", "day_folder")
+
+    def _restate_hours(self, new_rows: DataFrame, epoch: int) -> None:
         store = self.store
         touched = new_rows.where(F.col("ts").isNotNull()).select("device_id", floor_hour("ts").alias("_h")).distinct()
-        rows = every_row.withColumn("_h", floor_hour("ts")).join(touched, ["device_id", "_h"], "left_semi").drop("_h")
+        rows = self.same_days(epoch).withColumn("_h", floor_hour("ts")).join(touched, ["device_id", "_h"], "left_semi").drop("_h")
         restated = metering.hourly_aggregates(rows)
         store.write("hourly", epoch, restated)
         if "billing" in self.sinks and self.rate_card is not None:
@@ -269,7 +287,7 @@ class TelemetryStream:
     # ------------------------------------------------------------ current tables
 
     def curated(self) -> DataFrame:
-        return self.store.read_or_empty("curated", CURATED_SCHEMA).drop("epoch")
+        return self.store.read_or_empty("curated", STORED_SCHEMA).drop("epoch", "day_folder")
 
     def hourly(self) -> DataFrame:
         return self.store.latest("hourly", ["device_id", "hour_utc"], HOURLY_SCHEMA).select(*schemas.HOURLY_COLUMNS)

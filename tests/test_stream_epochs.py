@@ -45,3 +45,23 @@ def test_replayed_epoch_and_late_copy(spark, tmp_path):
     assert counts["batches_total"] == 3 and counts["batches_unique"] == 2 and counts["batches_duplicate_discarded"] == 1
     assert sorted(r["rule_id"] for r in stream.alerts().collect()) == ["R1", "R2"]
     assert stream.status().first()["value"] == 1500.0
+
+
+def test_restating_hours_reads_only_the_days_of_new_readings(spark, tmp_path):
+    stream = TelemetryStream(spark, str(tmp_path / "landing"), str(tmp_path / "state"), devices_df(spark, DEVICES), rate_card_df(spark, RATES))
+    days = ["2026-04-01", "2026-04-02", "2026-04-02"]
+    for epoch, day in enumerate(days):
+        rows = [batch(f"B{epoch}", [reading(f"{day}T12:00:{epoch:02d}Z")], source_file=f"f{epoch}")]
+        stream.process(batches_df(spark, rows), epoch)
+    same = stream.same_days(2)
+    assert {r["batch_id"] for r in same.collect()} == {"B1", "B2"}
+    plan = same._jdf.queryExecution().executedPlan().toString()
+    assert "day_folder" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert sorted(r["samples_count"] for r in stream.hourly().collect()) == [1, 2]
+
+
+def test_a_stream_of_empty_batches_keeps_typed_empty_tables(spark, tmp_path):
+    stream = TelemetryStream(spark, str(tmp_path / "landing"), str(tmp_path / "state"), devices_df(spark, DEVICES), rate_card_df(spark, RATES))
+    stream.process(batches_df(spark, [batch("B1", [])]), 0)
+    assert stream.curated().count() == stream.hourly().count() == stream.billing().count() == 0
+    assert stream.funnel().first()["empty_batches"] == 1
