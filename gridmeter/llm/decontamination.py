@@ -188,16 +188,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id`` and ``containment``; clean documents have no row.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
+    for index in _indexes(benchmark):
+        found = found.union(rows.mapInArrow(_search(index), found.schema))
+    return found
+
+
+def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    """The items in groups of about ``ITEMS_PER_PASS``."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
     passes = items.count() // ITEMS_PER_PASS + 1
-    found = spark.createDataFrame([], "doc_id long, item_id long, containment double")
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
-        index = ItemIndex([tuple(r) for r in part.distinct().collect()])
-        found = found.union(rows.mapInArrow(_search(index), found.schema))
-    return found
+        yield ItemIndex([tuple(r) for r in part.distinct().collect()])
 
 
 def _search(index: ItemIndex):
@@ -217,5 +221,19 @@ def _search(index: ItemIndex):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item, all columns unchanged."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that contain a benchmark item, all columns unchanged.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    for index in _indexes(benchmark):
+        docs = docs.mapInArrow(_keep_clean(index), docs.schema)
+    return docs
+
+
+def _keep_clean(index: ItemIndex):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            yield batch.filter(pa.array([not index.contained(text) for text in texts], pa.bool_()))
+
+    return keep

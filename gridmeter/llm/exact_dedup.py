@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmeter.llm.rows import keep_one_row
+
 # Characters that do not count when texts are compared.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -46,6 +48,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _rank(points: int, doc_id: int | None) -> tuple[int, bool, int]:
+    """Orders the rows of a class, the one that stays first; rows without an id come last among equals."""
+    return -points, doc_id is None, doc_id or 0
+
+
 class _Table:
     """Classes of equal content: best original length, the id that stays, number of copies."""
 
@@ -53,13 +60,13 @@ class _Table:
         self.classes: dict[bytes, list] = {}
         self.held = 0
 
-    def add(self, content: bytes, digest: bytes | None, points: int, doc_id: int, copies: int) -> None:
+    def add(self, content: bytes, digest: bytes | None, points: int, doc_id: int | None, copies: int) -> None:
         known = self.classes.get(content)
         if known is None:
             self.classes[content] = [digest, points, doc_id, copies]
             self.held += len(content) + 200
             return
-        if (-points, doc_id) < (-known[1], known[2]):
+        if _rank(points, doc_id) < _rank(known[1], known[2]):
             known[1], known[2] = points, doc_id
         known[3] += copies
 
@@ -109,10 +116,11 @@ def _resolve_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Which texts are equal apart from white space, and which row of each class stays.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     A null text counts as empty, and all texts without visible characters form one class.
     Of equal texts, the row with the most code points in its original text stays; among
-    those, the smallest ``doc_id``.
+    those, the smallest ``doc_id``, and one without an id only if none has any.  Repeated rows
+    count as copies, and each has a row in the result.
 
     Returns one row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
     ``digest``, the SHA-256 of the text without white space.  An empty table gives no rows.
@@ -127,11 +135,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .select("digest", "keep_id", F.col("copies").alias("group_size"))
     )
     return members.join(classes, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest"
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of equal texts, all its columns unchanged."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    found = exact_duplicates(docs).select("doc_id", "keep_id", F.col("digest").alias("class"), F.col("digest").alias("key"))
+    white_space = WHITE_SPACE.decode()
+    digest = F.unhex(F.sha2(F.translate(F.coalesce("text", F.lit("")), white_space, ""), 256))
+    return keep_one_row(docs, found, digest)

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmeter.llm.rows import keep_one_row
 from gridmeter.operators.graph import connected_components
 from gridmeter.session import checkpoint_root
 
@@ -155,21 +156,12 @@ def local_components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             root = root[root]
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Components of texts whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
-
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.  Texts without
-    words, null ones included, have fingerprint zero and are linked like any others.  An empty
-    table gives no rows.
-
-    Returns one row per document: ``doc_id``, ``fingerprint`` (signed 64-bit) and ``component_id``, the
-    smallest ``doc_id`` in its component.
-    """
+def _components(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id``, ``fingerprint``, its ``component`` (named by a fingerprint) and ``component_id`` (its least ``doc_id``)."""
     spark = docs.sparkSession
     checkpoint_root(spark)
     members = fingerprints(docs, shingle_words).checkpoint()
-    # One node per distinct fingerprint, named by its first document.
-    nodes = members.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
+    nodes = members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
 
     levels = max(0, int(np.ceil(np.log2(max(nodes.count(), 1) / SHARD_SIZE))))
     sample = nodes.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_SIZE).select("fingerprint").collect()
@@ -182,31 +174,50 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch.column("fingerprint").to_numpy().view(np.uint64)
-            nodes = batch.column("node").to_numpy()
             shard = np.zeros(len(codes), np.int64)
             for point, radius in tree:
                 near, far = _branches(_distance(codes, point), radius, max_bits)
                 shard = np.concatenate([2 * shard[near], 2 * shard[far] + 1])
-                codes, nodes = (np.concatenate([x[near], x[far]]) for x in (codes, nodes))
-            yield pa.record_batch({"shard": shard, "fingerprint": codes.view(np.int64), "node": nodes})
+                codes = np.concatenate([codes[near], codes[far]])
+            yield pa.record_batch({"shard": shard, "fingerprint": codes.view(np.int64)})
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("node")
-        codes, names = shard["fingerprint"].to_numpy().view(np.uint64), shard["node"].to_numpy()
-        root = local_components(len(codes), *near_links(codes, max_bits))
+        names = np.sort(shard["fingerprint"].to_numpy())
+        root = local_components(len(names), *near_links(names.view(np.uint64), max_bits))
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pd.DataFrame({"node": names[linked], "other": names[root[linked]]})
 
-    shards = nodes.mapInArrow(deal_out, "shard long, fingerprint long, node long").groupBy("shard")
-    components = connected_components(shards.applyInPandas(link, "node long, other long"))
-    classes = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    shards = nodes.select("fingerprint").mapInArrow(deal_out, "shard long, fingerprint long").groupBy("shard")
+    linked = connected_components(shards.applyInPandas(link, "node long, other long"))
+    named = nodes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
-    return members.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = named.select("fingerprint", "component").join(least, "component")
+    return members.join(classes, "fingerprint").select("doc_id", "fingerprint", "component", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """Components of texts whose fingerprints are linked by steps of at most ``max_bits`` differing bits.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts without words, null ones
+    included, have fingerprint zero and are linked like any others.  Repeated rows and rows
+    without an id each have a row in the result.  An empty table gives no rows.
+
+    Returns one row per document: ``doc_id``, ``fingerprint`` (signed 64-bit) and ``component_id``, the
+    smallest ``doc_id`` in its component, which is null only if no row of it has an id.
+    """
+    return _components(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_component(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with only the first document of each component, all its columns unchanged."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    found = _components(docs, shingle_words, max_bits).select(
+        "doc_id", F.col("component_id").alias("keep_id"), F.col("component").alias("class"), F.col("fingerprint").alias("key")
+    )
+
+    @F.pandas_udf("long")
+    def code(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64))
+
+    return keep_one_row(docs, found, code("text"))

@@ -116,7 +116,11 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         seen_strings: set[bytes] = set()
         columns = [batch.column(c).to_pylist() for c in ("doc_id", "text")]
+        last = None
         for at in np.argsort(columns[0], kind="stable").tolist():
+            if last == (columns[0][at], columns[1][at]):
+                continue  # a repeated row is the same document
+            last = columns[0][at], columns[1][at]
             doc_id, content = columns[0][at], _bytes(columns[1][at])
             repeated = {
                 name: batch.column(name)[at].values.to_numpy(zero_copy_only=False) for name in ("narrow", "wide")
@@ -181,7 +185,8 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(passages) > 1:
                     out.rows += repeats_in_bucket(passages)
                 bucket, passages = key, []
-            passages.append(passage)
+            if not passages or passages[-1] != passage:  # a repeated row gives the same passage again
+                passages.append(passage)
         yield out.batch()
     if len(passages) > 1:
         out.rows += repeats_in_bucket(passages)
@@ -224,8 +229,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Texts without the passages that also occur earlier in the corpus.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.  Texts are taken
-    as UTF-8 bytes, a null text as empty.  A byte is removed if some string of 100 bytes that
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts are taken
+    as UTF-8 bytes, a null text as empty.  Repeated rows are one document and get the same
+    result; different texts must have different ids.  Rows without an id have no place in the
+    order of documents and are left out.  A byte is removed if some string of 100 bytes that
     covers it also starts earlier: in a document with a smaller ``doc_id``, or in the same
     document before it.  Strings never cross documents, and are judged on the input, not on what is left.
 
