@@ -24,8 +24,10 @@ def keep_one_row(docs: DataFrame, found: DataFrame, key: Column) -> DataFrame:
     gone = ids.where(shared | ~F.coalesce("stays", F.lit(False))).select("doc_id")
     clear = docs.where(F.col("doc_id").isNotNull()).join(gone, "doc_id", "left_anti").select(*docs.columns)
 
-    unclear = docs.join(ids.where(shared).select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-    unclear = unclear.union(docs.where(F.col("doc_id").isNull()))
+    unclear = docs.where(F.col("doc_id").isNull())
+    repeated = ids.where(shared).select("doc_id")
+    if not repeated.isEmpty():  # else there is no need to shuffle the texts again
+        unclear = unclear.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns))
     rest = (
         unclear.select(F.struct("*").alias("row"), key.alias("key"))
         .join(found.select("key", "class", "keep_id").distinct(), "key")

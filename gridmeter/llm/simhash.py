@@ -220,4 +220,5 @@ def keep_one_per_component(docs: DataFrame, shingle_words: int = 3, max_bits: in
     def code(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(text, shingle_words) for text in texts], np.uint64).view(np.int64))
 
-    return keep_one_row(docs, found, code("text"))
+    # Marked as it is, the function runs only on rows that are left after joins and filters.
+    return keep_one_row(docs, found, code.asNondeterministic()("text"))
