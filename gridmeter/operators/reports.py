@@ -8,7 +8,7 @@ month, site and device type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter.functions import epoch_seconds, floor_hour, parse_instant, seconds_between, utc_day
@@ -58,6 +58,11 @@ def retry_report(batches: DataFrame) -> DataFrame:
     w_all = Window.partitionBy("batch_id").orderBy("source_file", "line_number").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
+    # Few batches come twice; the keys alone say which, before any payload is sorted.
+    place = F.struct("source_file", "line_number")
+    places = batches.groupBy("batch_id").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    repeated = places.where(F.col("first") < F.col("last")).alias("repeated")
+    batches = batches.alias("batch").join(repeated, F.expr("batch.batch_id <=> repeated.batch_id"), "left_semi")
     payload = F.struct("device_id", "site_id", "device_type", "readings")
     ranked = (
         _positions(batches)
@@ -87,33 +92,50 @@ def retry_report(batches: DataFrame) -> DataFrame:
     )
 
 
-def _reading_times(readings: Column) -> Column:
-    return F.transform(readings, lambda r: parse_instant(r["ts"]))
+def summarise_readings(batches: DataFrame) -> DataFrame:
+    """Batches with ``n_readings``, ``first_ts`` and ``last_ts`` in place of their readings.
+
+    Taken before deduplication, this reads only the readings' times and keeps them out of shuffles.
+    """
+    times = F.transform(F.col("readings.ts"), parse_instant)
+    return batches.select(
+        *[c for c in batches.columns if c != "readings"],
+        F.greatest(F.size("readings.ts"), F.lit(0)).alias("n_readings"),
+        F.array_min(times).alias("first_ts"),
+        F.array_max(times).alias("last_ts"),
+    )
 
 
 def arrival_file_profile(batches: DataFrame) -> DataFrame:
     """Per landed file: lines, batches, retry copies, readings and devices; exact repeats once."""
     w_pos = Window.partitionBy("batch_id", "source_file", "line_number").orderBy("ingested_at")
-    once = _positions(batches).withColumn("_dup", F.row_number().over(w_pos)).where(F.col("_dup") == 1)
+    slim = batches.select(
+        "batch_id",
+        "source_file",
+        "line_number",
+        "ingested_at",
+        "device_id",
+        F.greatest(F.size("readings.ts"), F.lit(0)).alias("n_readings"),
+    )
+    once = _positions(slim).withColumn("_dup", F.row_number().over(w_pos)).where(F.col("_dup") == 1)
     return once.groupBy("source_file").agg(
         F.count_distinct("line_number").alias("lines"),
         F.count_distinct("batch_id").alias("batches"),
         F.count_if(F.col("_rank") > 1).alias("retry_copies"),
-        F.coalesce(F.sum(F.greatest(F.size("readings"), F.lit(0))), F.lit(0)).cast("long").alias("readings"),
+        F.coalesce(F.sum("n_readings"), F.lit(0)).cast("long").alias("readings"),
         F.count_distinct("device_id").alias("devices"),
     )
 
 
 def out_of_order_batches(winners: DataFrame) -> DataFrame:
-    """Winners holding readings older than readings the same device delivered earlier in file order."""
-    times = _reading_times(F.col("readings"))
+    """Winners (with summarised readings) older in part than what the same device delivered earlier in file order."""
     rows = winners.select(
         "batch_id",
         "device_id",
         "source_file",
         "line_number",
-        F.array_min(times).alias("min_ts"),
-        F.array_max(times).alias("_max_ts"),
+        F.col("first_ts").alias("min_ts"),
+        F.col("last_ts").alias("_max_ts"),
     )
     # Files are the chunks: per device, the running maximum is carried from file to file.
     with_prior = prior_max(
@@ -137,9 +159,8 @@ def out_of_order_batches(winners: DataFrame) -> DataFrame:
 
 
 def batch_delays(winners: DataFrame) -> DataFrame:
-    """Winners with a timed reading: ``device_type, delay`` (seconds, to the millisecond) and ``day``."""
-    last = F.array_max(_reading_times(F.col("readings")))
-    rows = winners.select("device_type", parse_instant("ingested_at").alias("_arrival"), last.alias("_last"))
+    """Winners (with summarised readings) that have a timed one: ``device_type, delay`` (seconds, to the millisecond), ``day``."""
+    rows = winners.select("device_type", parse_instant("ingested_at").alias("_arrival"), F.col("last_ts").alias("_last"))
     rows = rows.where(F.col("_last").isNotNull())
     delay = (F.unix_millis("_arrival") - F.unix_millis("_last")) / F.lit(1000.0)
     return rows.select("device_type", delay.alias("delay"), utc_day("_last").alias("day"))
@@ -202,15 +223,14 @@ def ingest_delay_daily(winners: DataFrame) -> DataFrame:
 
 
 def unregistered_devices(winners: DataFrame, devices: DataFrame) -> DataFrame:
-    """Devices among winners that the registry does not list, with what they sent."""
+    """Devices among winners (with summarised readings) that the registry does not list, with what they sent."""
     registry = devices.select("device_id").distinct()
-    times = _reading_times(F.col("readings"))
     rows = winners.join(registry, "device_id", "left_anti")
     return rows.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("batches"),
-        F.coalesce(F.sum(F.greatest(F.size("readings"), F.lit(0))), F.lit(0)).cast("long").alias("readings"),
-        F.min(F.array_min(times)).alias("first_ts"),
-        F.max(F.array_max(times)).alias("last_ts"),
+        F.sum("n_readings").cast("long").alias("readings"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
 
 

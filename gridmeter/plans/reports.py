@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmeter.operators import curation, graph, ledger, line_fields, metering, quality, reports, sketches
-from gridmeter.plans.core import curated, load, winners
+from gridmeter.plans.core import curated, load
 from gridmeter.sources import classify_lines, parse_batch_lines
 
 # Default moment for bills as they stood part-way through the data.
@@ -21,6 +21,10 @@ def _hourly(spark: SparkSession, folder: str) -> DataFrame:
     return metering.hourly_aggregates(curated(spark, folder))
 
 
+def _slim_winners(spark: SparkSession, folder: str) -> DataFrame:
+    return curation.dedup_batches(reports.summarise_readings(load(spark, folder).reading_batches))
+
+
 def _billing(spark: SparkSession, folder: str) -> DataFrame:
     return metering.hourly_billing(_hourly(spark, folder), load(spark, folder).rate_card)
 
@@ -56,17 +60,17 @@ def arrival_file_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def out_of_order_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Batches older than what their device delivered earlier in file order."""
-    return reports.out_of_order_batches(winners(spark, folder))
+    return reports.out_of_order_batches(_slim_winners(spark, folder))
 
 
 def ingest_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Exact delivery-delay percentiles per device type and day."""
-    return reports.ingest_delay_daily(winners(spark, folder))
+    return reports.ingest_delay_daily(_slim_winners(spark, folder))
 
 
 def unregistered_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Devices that send data but are missing from the registry."""
-    return reports.unregistered_devices(winners(spark, folder), load(spark, folder).devices)
+    return reports.unregistered_devices(_slim_winners(spark, folder), load(spark, folder).devices)
 
 
 def site_relocations(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +214,7 @@ def approx_distinct_devices_site_day(spark: SparkSession, folder: str) -> DataFr
 
 def approx_ingest_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate delivery-delay percentiles per device type."""
-    return sketches.approx_ingest_delay_quantiles(reports.batch_delays(winners(spark, folder)))
+    return sketches.approx_ingest_delay_quantiles(reports.batch_delays(_slim_winners(spark, folder)))
 
 
 def approx_heavy_devices(spark: SparkSession, folder: str) -> DataFrame:

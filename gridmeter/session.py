@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 # Settings the results depend on: hours are UTC hours, and Parquet timestamps are
@@ -40,18 +38,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "gridm
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for intermediate tables: ``spark.checkpoint.dir``, or else the session's checkpoint folder.
 
-    On a cluster this setting must name shared storage.  Only a local-mode
-    session without the setting gets a fresh temporary folder of its own.
+    On a cluster it must lie on shared storage, so none is made up where neither is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-        root = tempfile.mkdtemp(prefix="gridmeter-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")

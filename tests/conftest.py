@@ -23,7 +23,7 @@ def spark():
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gridmeter-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridmeter-tests-"))
     configure(session)
     yield session
 

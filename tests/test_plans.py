@@ -36,3 +36,11 @@ def test_as_of_filter_reaches_the_scan(spark):
     df = reports.billing_as_of(spark, support.data_dir("sf0.001"))
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "ingested_at" in text
+
+
+@pytest.mark.parametrize(
+    "job", [reports.out_of_order_batches, reports.ingest_delay_daily, reports.unregistered_devices, reports.arrival_file_profile]
+)
+def test_delivery_reports_read_only_the_times_of_readings(spark, job):
+    scans = [line for line in _plan(job(spark, support.data_dir("sf0.001"))).splitlines() if "readings:" in line]
+    assert scans and all("readings:array<struct<ts:string>>" in line for line in scans)
