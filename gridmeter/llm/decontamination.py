@@ -133,20 +133,24 @@ def matching(keys: np.ndarray, items: np.ndarray, wanted: np.ndarray) -> set[int
 
 
 class ItemIndex:
-    """Benchmark items by size class, with their shingles for verification."""
+    """Distinct benchmark texts by size class, with their shingles for verification and the ids they have."""
 
-    def __init__(self, items: list[tuple[int, str | None]]) -> None:
-        self.shingles: dict[int, set[tuple[str, ...]]] = defaultdict(set)
+    def __init__(self, items: list[tuple[int | None, str | None]]) -> None:
+        ids: dict[str | None, list[int | None]] = defaultdict(list)
+        for item_id, text in items:
+            ids[text].append(item_id)
+        self.ids = list(ids.values())
+        self.shingles: list[set[tuple[str, ...]]] = []
         tiny: list[tuple[int, int]] = []
         classes: dict[int, list[tuple[np.ndarray, int]]] = defaultdict(list)
-        for item_id, text in items:
+        for number, text in enumerate(ids):
             words = words_of(text)
             codes = np.unique(shingle_codes(words))
-            self.shingles[item_id] |= _shingles(words)
+            self.shingles.append(_shingles(words))
             if len(codes) <= TINY:
-                tiny += [(code, item_id) for code in codes.tolist()]
+                tiny += [(code, number) for code in codes.tolist()]
             else:
-                classes[size_class(len(codes))].append((step_minima(codes).min(axis=1), item_id))
+                classes[size_class(len(codes))].append((step_minima(codes).min(axis=1), number))
         tiny.sort()
         self.tiny_codes = np.array([c for c, _ in tiny], np.uint64)
         self.tiny_items = np.array([i for _, i in tiny], np.int64)
@@ -165,8 +169,8 @@ class ItemIndex:
             found |= items.items_sharing(windows)
         return found
 
-    def contained(self, text: str | None) -> list[tuple[int, float]]:
-        """Items whose shingles a text holds to at least ``MIN_CONTAINMENT``."""
+    def contained(self, text: str | None) -> list[tuple[int | None, float]]:
+        """Ids of the items whose shingles a text holds to at least ``MIN_CONTAINMENT``."""
         words = words_of(text)
         codes = shingle_codes(words)
         found = self.candidates(codes) if len(codes) else ()
@@ -174,7 +178,7 @@ class ItemIndex:
             return []
         held = _shingles(words)
         shares = ((i, len(self.shingles[i] & held) / len(self.shingles[i])) for i in sorted(found))
-        return [(i, share) for i, share in shares if share >= MIN_CONTAINMENT]
+        return [(item_id, share) for i, share in shares if share >= MIN_CONTAINMENT for item_id in self.ids[i]]
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -184,9 +188,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ignored.  Words are compared in lower case and without punctuation.  An item counts as
     contained if a document has at least 80 % of its distinct five-word shingles, anywhere.
     Null texts and texts of fewer than five words have no shingles and match nothing.
-    Repeated rows of an item count as one item.
+    Repeated rows of an item count as one item.  Different texts are different items, also if they
+    share an ``item_id`` or have none.
 
-    Returns ``doc_id``, ``item_id`` and ``containment``; clean documents have no row.
+    Returns ``doc_id``, ``item_id`` and ``containment`` for each contained item; clean documents have no row.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, containment double")
@@ -197,10 +202,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """The items in groups of about ``ITEMS_PER_PASS``."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
     passes = items.count() // ITEMS_PER_PASS + 1
     for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
         yield ItemIndex([tuple(r) for r in part.distinct().collect()])
 
 

@@ -61,6 +61,17 @@ def test_rows_with_a_benchmark_item_go_whatever_their_id(spark, docs):
     assert sorted((r.text or "" for r in clean.collect())) == sorted(t or "" for _, t in ROWS if t != LONG)
 
 
+def test_benchmark_items_with_a_shared_or_missing_id_are_found(spark):
+    first, second, third = (" ".join(f"{w}{i}" for i in range(40)) for w in ("eins", "zwei", "drei"))
+    items = [(0, first), (0, second), (0, second), (5, second), (None, third)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(1, f"so {first} on"), (2, f"so {second} on"), (3, f"so {third} on"), (4, LONG)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(tuple(r) for r in decontamination.contaminated(docs, benchmark).collect())
+    assert found == Counter([(1, 0, 1.0), (2, 0, 1.0), (2, 5, 1.0), (3, None, 1.0)])
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [4]
+
+
 def test_a_repeated_row_does_not_remove_itself(spark):
     docs = spark.createDataFrame([(4, LONG), (4, LONG), (5, LONG), (None, LONG)], "doc_id long, text string").repartition(4)
     kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in substring_dedup.remove_repeats(docs).collect())
