@@ -2,15 +2,20 @@
 
 The automaton holds every run of words that occurs in a license template.  Streaming a
 file's words through it gives, at each word, the longest run ending there that some
-template contains (the matching statistics).  Long runs are then chained, in template
-order, into spans of the file that cover a template.
+template contains (the matching statistics), and all places of its last words in the
+templates.  Long runs are then chained, in template order, into spans of the file that
+cover a template.
+
+A license has many templates: short notices that name it, and each paragraph of its text.
+A notice must be there whole, since one word more or less can name another license.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,9 +40,41 @@ TEMPLATES = {
     "General Public License as published by the Free Software Foundation",
     "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
     "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
-    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
 }
 
+_GNU = ("GPL", "LGPL", "AGPL")
+
+# Short forms that name a license.  "gpl" also stands for the Lesser and Affero forms, which share most of its text.
+NOTICES = {
+    "mit": ["MIT License", "SPDX-License-Identifier: MIT", "opensource.org/licenses/MIT"],
+    "apache-2": [
+        "Apache License 2.0",
+        "Apache License, Version 2.0",
+        "Apache 2.0 License",
+        "Apache-2.0",
+        "apache.org/licenses/LICENSE-2.0",
+    ],
+    "bsd": ["BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "SPDX-License-Identifier: BSD"],
+    "gpl": [
+        "GNU General Public License",
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "GNU Affero General Public License",
+        *(f"{start} {name}" for name in _GNU for start in ("GNU", "under the", "SPDX-License-Identifier:")),
+        *(f"{name}{version}" for name in _GNU for version in ("v2", "v3", "-2.0", "-2.1", "-3.0")),
+    ],
+    "isc": ["ISC License", "SPDX-License-Identifier: ISC", "opensource.org/licenses/ISC"],
+    "cc-by-nc": [
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution Non-Commercial",
+        "Creative Commons BY-NC",
+        "creativecommons.org/licenses/by-nc",
+    ],
+}
+
+# Templates of fewer words are notices, and no span of a longer template may cover fewer.
+NOTICE_WORDS = 10
+
 # Words a run must have to count as part of a template.
 MIN_RUN = 4
 # Words that may lie between two chained runs, in the file and in the template.
@@ -54,26 +91,44 @@ def words_of(text: str | None) -> list[bytes]:
     return _words((text or "").encode("utf-8", "surrogatepass").lower())
 
 
+def license_templates() -> dict[str, list[str]]:
+    """Opening passages, notices, and the paragraphs of the texts in ``licenses``, whose file names start with a label."""
+    found = {label: [TEMPLATES[label]] if label in TEMPLATES else [] for label in NOTICES}
+    for label, notices in NOTICES.items():
+        found[label] += notices
+    for path in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        paragraphs = re.split(r"\n\s*\n", path.read_text(encoding="utf-8"))
+        # Headings such as "Preamble" and copyright lines name no license.
+        found[path.name.split(".")[0]] += [
+            p for p in paragraphs if len(words_of(p)) >= NOTICE_WORDS and not p.lstrip().startswith("Copyright (C)")
+        ]
+    return found
+
+
 class LicenseAutomaton:
     """Suffix automaton of all templates and phrases, each closed by a word of its own."""
 
-    def __init__(self, templates: dict[str, str], phrases: dict[str, str]) -> None:
+    def __init__(self, templates: Mapping[str, str | Iterable[str]], phrases: dict[str, str]) -> None:
+        texts = [(k, t) for k, ts in templates.items() for t in ([ts] if isinstance(ts, str) else ts)]
         self.next: list[dict] = [{}]
         self.link = [-1]
         self.length = [0]
-        self.place: list[tuple[int, int]] = [(-1, -1)]  # template and word index where a state's runs end
-        self.labels = list(templates)
+        self.labels = [label for label, _ in texts]
         self.sizes = []
-        last = 0
-        for number, text in enumerate([*templates.values(), *phrases]):
+        last, places = 0, []
+        for number, text in enumerate([*(text for _, text in texts), *phrases]):
             words = words_of(text)
             self.sizes.append(len(words))
             for at, word in enumerate([*words, number]):
-                last = self._extend(last, word, (number, at))
-        self.phrases = self._phrase_ends(phrases)
+                last = self._extend(last, word)
+                if at < len(words) and number < len(texts) and len(words) >= NOTICE_WORDS:
+                    places.append((last, (number, at)))
+        self.phrases = self._ends(phrases.items())
+        self.notices = self._ends((text, label) for label, text in texts if len(words_of(text)) < NOTICE_WORDS)
+        self.places = self._run_places(places)
 
-    def _extend(self, last: int, word: object, place: tuple[int, int]) -> int:
-        new = self._state({}, self.length[last] + 1, place)
+    def _extend(self, last: int, word: object) -> int:
+        new = self._state({}, self.length[last] + 1)
         at = last
         while at >= 0 and word not in self.next[at]:
             self.next[at][word] = new
@@ -84,7 +139,7 @@ class LicenseAutomaton:
         target = self.next[at][word]
         if self.length[target] > self.length[at] + 1:
             # Shorter runs of the target now end in more places than its longer ones.
-            copy = self._state(dict(self.next[target]), self.length[at] + 1, self.place[target])
+            copy = self._state(dict(self.next[target]), self.length[at] + 1)
             self.link[copy], self.link[target] = self.link[target], copy
             while at >= 0 and self.next[at].get(word) == target:
                 self.next[at][word] = copy
@@ -93,17 +148,26 @@ class LicenseAutomaton:
         self.link[new] = target
         return new
 
-    def _state(self, edges: dict, length: int, place: tuple[int, int]) -> int:
+    def _state(self, edges: dict, length: int) -> int:
         self.next.append(edges)
         self.length.append(length)
         self.link.append(0)
-        self.place.append(place)
         return len(self.next) - 1
 
-    def _phrase_ends(self, phrases: dict[str, str]) -> list[list[tuple[str, int]]]:
+    def _run_places(self, places: list[tuple[int, tuple[int, int]]]) -> list[list[tuple[int, int]]]:
+        """For each state, all places (template, word index) where the last ``MIN_RUN`` words of its runs end."""
+        shared: list[list[tuple[int, int]]] = [[] for _ in self.next]
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            if self.length[self.link[state]] >= MIN_RUN:
+                shared[state] = shared[self.link[state]]
+        for state, place in places:
+            shared[state].append(place)
+        return shared
+
+    def _ends(self, phrases: Iterable[tuple[str, str]]) -> list[list[tuple[str, int]]]:
         """For each state, the phrases that its runs end with."""
         own = defaultdict(list)
-        for phrase, label in phrases.items():
+        for phrase, label in phrases:
             state = 0
             for word in words_of(phrase):
                 state = self.next[state][word]
@@ -113,22 +177,20 @@ class LicenseAutomaton:
             ends[state] = own[state] + ends[self.link[state]]
         return ends
 
-    def scan(self, words: list[bytes]) -> tuple[list[tuple[str, int]], list[tuple[int, int, int, int]]]:
-        """Phrase places (label, first word), and maximal runs (template, its word, file's word, words)."""
-        edges, link, length, phrases = self.next, self.link, self.length, self.phrases
+    def scan(self, words: list[bytes]) -> tuple[list[tuple[str, int]], list[tuple[str, int, int, float]]]:
+        """Phrase places (label, first word), and spans (label, first word, last word, share of a template covered)."""
+        edges, link, length, phrases, notices = self.next, self.link, self.length, self.phrases, self.notices
         root = edges[0]
-        places, runs = [], []
+        places, whole, runs = [], [], []
+        running: dict[tuple[int, int], int] = {}  # words of each run that ends here, by its place in a template
         state = matched = 0
         for at, word in enumerate(words):
             if word in edges[state]:
                 state = edges[state][word]
                 matched += 1
+            elif word not in root:
+                state = matched = 0
             else:
-                if matched >= MIN_RUN:
-                    runs.append(self._run(state, matched, at))
-                if word not in root:
-                    state = matched = 0
-                    continue
                 while word not in edges[state]:
                     state = link[state]
                 matched = length[state] + 1
@@ -136,30 +198,49 @@ class LicenseAutomaton:
             for label, size in phrases[state]:
                 if matched >= size:
                     places.append((label, at - size + 1))
-        if matched >= MIN_RUN:
-            runs.append(self._run(state, matched, len(words)))
-        return places, runs
-
-    def _run(self, state: int, matched: int, end: int) -> tuple[int, int, int, int]:
-        template, last = self.place[state]
-        return template, last - matched + 1, end - matched, matched
-
-    def spans(self, runs: list[tuple[int, int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chains of runs that follow each other in file and template: label, first word, last word, share covered."""
-        chains: list[list[int]] = []  # template, next template word, first word, next word, words covered
-        latest: dict[int, list[int]] = {}
-        for template, inside, at, size in runs:
-            if template >= len(self.labels):
-                continue
-            chain = latest.get(template)
-            overlap = max(0, chain[3] - at, chain[1] - inside) if chain else 0
-            if chain and overlap < size and at - chain[3] <= MAX_GAP and -size < inside - chain[1] <= MAX_GAP:
-                chain[1], chain[3], chain[4] = inside + size, at + size, chain[4] + size - overlap
-            else:
-                latest[template] = chain = [template, inside + size, at, at + size, size]
-                chains.append(chain)
-        covered = [(t, first, end, min(1.0, n / self.sizes[t])) for t, _, first, end, n in chains]
-        return [(self.labels[t], first, end - 1, share) for t, first, end, share in covered if share >= MIN_COVER]
+            for label, size in notices[state]:
+                if matched >= size:
+                    whole.append((size, label, at - size + 1, at, 1.0))
+            if matched >= MIN_RUN or running:
+                ending, running = running, {}
+                for template, inside in self.places[state] if matched >= MIN_RUN else ():
+                    running[template, inside] = ending.pop((template, inside - 1), MIN_RUN - 1) + 1
+                runs += [(t, inside + 1 - size, at - size, size) for (t, inside), size in ending.items()]
+        runs += [(t, inside + 1 - size, len(words) - size, size) for (t, inside), size in running.items()]
+        return places, self._spans(whole + self._chains(runs), len(words)) if whole or runs else []
+
+    def _chains(self, runs: list[tuple[int, int, int, int]]) -> list[tuple[int, str, int, int, float]]:
+        """Chains of runs (template, its word, file's word, words) that follow each other in file and template.
+
+        Each run continues the chain that covers most with it.  Gives words covered, label, first word, last word and
+        share covered, for chains that cover enough of their template.
+        """
+        found = []
+        latest: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
+        for template, inside, at, size in sorted(runs, key=lambda run: run[2]):
+            # Each chain: words covered, first word, next word in the file, next word in the template.
+            near = [chain for chain in latest[template] if at - chain[2] <= MAX_GAP]
+            best = (size, at, at + size, inside + size)
+            for covered, first, file_next, template_next in near:
+                overlap = max(0, file_next - at, template_next - inside)
+                if overlap < size and inside - template_next <= MAX_GAP and covered + size - overlap > best[0]:
+                    best = (covered + size - overlap, first, at + size, inside + size)
+            latest[template] = [*near, best]
+            words = self.sizes[template]
+            if best[0] >= max(NOTICE_WORDS, MIN_COVER * words):
+                found.append((best[0], self.labels[template], best[1], best[2] - 1, min(1.0, best[0] / words)))
+        return found
+
+    @staticmethod
+    def _spans(found: list[tuple[int, str, int, int, float]], n_words: int) -> list[tuple[str, int, int, float]]:
+        """The spans of each label that cover most, none overlapping another, in the file's order."""
+        taken: dict[str, bytearray] = defaultdict(lambda: bytearray(n_words))
+        spans = []
+        for _, label, first, last, share in sorted(found, key=lambda span: (-span[0], -span[4], span[2])):
+            if 1 not in taken[label][first : last + 1]:
+                taken[label][first : last + 1] = b"\1" * (last + 1 - first)
+                spans.append((label, first, last, share))
+        return sorted(spans, key=lambda span: span[1:3])
 
 
 _RESULT = (
@@ -169,7 +250,7 @@ _RESULT = (
 
 
 def scan_licenses(
-    docs: DataFrame, templates: dict[str, str] | None = None, phrases: dict[str, str] | None = None
+    docs: DataFrame, templates: Mapping[str, str | Iterable[str]] | None = None, phrases: dict[str, str] | None = None
 ) -> DataFrame:
     """Where each text names or quotes a license.
 
@@ -177,22 +258,23 @@ def scan_licenses(
     scanned each for itself.  A null text counts as empty and has no places.
 
     Returns ``doc_id``, ``n_words``, ``phrases`` (every place of a license-naming phrase, with its
-    first word, counted from 0) and ``spans`` (passages that cover at least half of a template).
+    first word, counted from 0) and ``spans`` (passages that cover at least half of a template, or all
+    of it if it has fewer than ten words).  ``templates`` has one or more texts for each label.
     """
-    automaton = LicenseAutomaton(templates or TEMPLATES, phrases or PHRASES)
+    automaton = LicenseAutomaton(templates or license_templates(), phrases or PHRASES)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, places, spans = [], [], []
             for text in batch.column("text").to_pylist():
                 words = words_of(text)
-                found, runs = automaton.scan(words)
+                found, quoted = automaton.scan(words)
                 counts.append(len(words))
                 places.append([{"label": label, "first_word": at} for label, at in found])
                 spans.append(
                     [
                         {"label": label, "first_word": first, "last_word": last, "covered": share}
-                        for label, first, last, share in automaton.spans(runs)
+                        for label, first, last, share in quoted
                     ]
                 )
             place = pa.struct([("label", pa.string()), ("first_word", pa.int64())])

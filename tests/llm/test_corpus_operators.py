@@ -251,6 +251,29 @@ def test_license_phrases_and_templates(spark, none):
     assert by_id[3].n_words == 0 and license_scan.scan_licenses(none).count() == 0
 
 
+def test_labels_of_one_line_notices_and_of_any_paragraph(spark):
+    warranty = (
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED '
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY"
+    )
+    expected = {
+        "This work is licensed under the GNU General Public License, version 3.": {"gpl"},
+        "SPDX-License-Identifier: GPL-2.0-or-later": {"gpl"},
+        "Apache License 2.0": {"apache-2"},
+        "Published under the 3-clause BSD license": {"bsd"},
+        "This is under the ISC License.": {"isc"},
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": {"cc-by-nc"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": set(),
+        "The general public has no license to enter.": set(),
+        warranty: {"mit"},
+        "You should have received a copy of the license along with this program": {"gpl"},
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = {r.doc_id: {s.label for s in r.spans} for r in license_scan.scan_licenses(docs).collect()}
+    assert [found[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_languages_of_unseen_texts(spark, none):
     rng = random.Random(2)
     sounds = {"aa": "ba be bi bo", "bb": "ru ro ra sha", "cc": "ba ru zik zok"}
