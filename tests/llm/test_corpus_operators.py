@@ -274,6 +274,15 @@ def test_labels_of_one_line_notices_and_of_any_paragraph(spark):
     assert [found[i] for i in range(len(expected))] == list(expected.values())
 
 
+def test_words_that_templates_share_count_for_each(spark):
+    shared, ends = " ".join(f"w{i}" for i in range(20)), [" ".join(f"{k}{i}" for i in range(10)) for k in "abc"]
+    templates = {k: f"{shared} {end}" for k, end in zip("abc", ends, strict=True)}
+    # A word between them ends the run within the shared words.
+    docs = spark.createDataFrame([(i, f"so {shared} and {end}") for i, end in enumerate(ends)], "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in license_scan.scan_licenses(docs, templates).collect()}
+    assert [{s.label for s in found[i] if s.covered == 1} for i in range(3)] == [{"a"}, {"b"}, {"c"}]
+
+
 def test_languages_of_unseen_texts(spark, none):
     rng = random.Random(2)
     sounds = {"aa": "ba be bi bo", "bb": "ru ro ra sha", "cc": "ba ru zik zok"}
