@@ -1,4 +1,4 @@
-"""Jobs over the ``documents`` table: each takes (spark, folder) and returns one row per document.
+"""Jobs over the ``documents`` and ``embeddings`` tables: each takes (spark, folder) and returns a DataFrame.
 
 They run the operators of this package with production settings over whole tables and whole
 texts, and reduce long outputs such as token ids to counts and digests.
@@ -6,6 +6,8 @@ texts, and reduce long outputs such as token ids to counts and digests.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from gridmeter.llm import (
     exact_dedup,
     language_id,
     license_scan,
+    repetition,
     sharding,
     simhash,
     substring_dedup,
     token_counts,
     toxicity,
+    vector_codes,
 )
 
 
@@ -124,3 +128,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", held_out().alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )
+
+
+def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of repetition in each document, and whether the document passes the quality rules."""
+    return repetition.repetition_rules(documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "worst_rule",
+        "breach",
+    )
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The short code of each vector, its error, and the error of all vectors with the same label."""
+    found, codebooks = vector_codes.compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    found = found.checkpoint()
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
