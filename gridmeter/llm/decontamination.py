@@ -76,8 +76,8 @@ def shingle_codes(words: list[str]) -> np.ndarray:
     return mixed
 
 
-def _shingles(words: list[str]) -> set[tuple[str, ...]]:
-    return set(zip(*(words[i:] for i in range(SHINGLE_WORDS)), strict=False))
+def _shingles(words: list[str], size: int = SHINGLE_WORDS) -> set[tuple[str, ...]]:
+    return set(zip(*(words[i:] for i in range(size)), strict=False))
 
 
 def step_minima(codes: np.ndarray) -> np.ndarray:
@@ -141,6 +141,8 @@ class ItemIndex:
             ids[text].append(item_id)
         self.ids = list(ids.values())
         self.shingles: list[set[tuple[str, ...]]] = []
+        # Items too short for a shingle, by their number of words.
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
         tiny: list[tuple[int, int]] = []
         classes: dict[int, list[tuple[np.ndarray, int]]] = defaultdict(list)
         for number, text in enumerate(ids):
@@ -151,6 +153,8 @@ class ItemIndex:
                 tiny += [(code, number) for code in codes.tolist()]
             else:
                 classes[size_class(len(codes))].append((step_minima(codes).min(axis=1), number))
+            if 0 < len(words) < SHINGLE_WORDS:
+                self.short[len(words)][tuple(words)].append(number)
         tiny.sort()
         self.tiny_codes = np.array([c for c, _ in tiny], np.uint64)
         self.tiny_items = np.array([i for _, i in tiny], np.int64)
@@ -172,12 +176,15 @@ class ItemIndex:
     def contained(self, text: str | None) -> list[tuple[int | None, float]]:
         """Ids of the items whose shingles a text holds to at least ``MIN_CONTAINMENT``."""
         words = words_of(text)
+        shares = []
+        for n, items in self.short.items():
+            held = items.keys() & _shingles(words, n)
+            shares += [(i, 1.0) for sequence in held for i in items[sequence]]
         codes = shingle_codes(words)
         found = self.candidates(codes) if len(codes) else ()
-        if not found:
-            return []
-        held = _shingles(words)
-        shares = ((i, len(self.shingles[i] & held) / len(self.shingles[i])) for i in sorted(found))
+        if found:
+            held = _shingles(words)
+            shares += [(i, len(self.shingles[i] & held) / len(self.shingles[i])) for i in sorted(found)]
         return [(item_id, share) for i, share in shares if share >= MIN_CONTAINMENT for item_id in self.ids[i]]
 
 
@@ -187,7 +194,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``; other columns are
     ignored.  Words are compared in lower case and without punctuation.  An item counts as
     contained if a document has at least 80 % of its distinct five-word shingles, anywhere.
-    Null texts and texts of fewer than five words have no shingles and match nothing.
+    An item of fewer than five words has no shingle; it is contained if its words stand in a
+    document one after the other.  Null texts and texts without words match nothing.
     Repeated rows of an item count as one item.  Different texts are different items, also if they
     share an ``item_id`` or have none.
 

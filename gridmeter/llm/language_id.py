@@ -7,12 +7,12 @@ out of place.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +22,12 @@ PROFILE_SIZE = 300
 # Documents per language from which profiles are learned, chosen by a hash of their id.
 TRAINING_DOCS = 1000
 
+# Parts of a language whose first documents are picked on their own, so that no task sorts a whole language.
+SALTS = 64
+
 UNDETERMINED = "und"
 
-_not_letters = re.compile(r"[\W\d_]+").sub
+_not_letters = regex.compile(r"\P{L}+").sub
 
 
 def ngram_codes(text: str | None) -> np.ndarray:
@@ -86,13 +89,10 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS)
     ``doc_id``, so that the effort is bounded however many labels there are.
     """
     known = labelled.where(F.col("lang").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        known.select("lang", "doc_id")
-        .withColumn("_place", F.row_number().over(order))
-        .where(F.col("_place") <= docs_per_language)
-        .select("doc_id")
-    )
+    chosen = known.select("lang", "doc_id", F.xxhash64("doc_id").alias("_hash"))
+    for keys in (["lang", F.pmod("_hash", F.lit(SALTS))], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy("_hash", "doc_id")
+        chosen = chosen.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= docs_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,7 +107,8 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS)
 
     counts = (
         known.select("doc_id", "lang", "text")
-        .join(chosen, "doc_id", "left_semi")
+        # At most docs_per_language ids of each language, so the texts need no shuffle.
+        .join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi")
         .select("lang", "text")
         .mapInArrow(count, "lang string, code long, n long")
         .groupBy("lang", "code")

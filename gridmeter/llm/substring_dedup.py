@@ -74,12 +74,11 @@ def _bytes(text: str | None) -> bytes:
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The codes of each document's sample; one that it has several times comes twice."""
+    """The codes of each document's sample, as often as they occur."""
     for batch in batches:
         codes, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            found, n = np.unique(cover_sample(np.frombuffer(_bytes(text), np.uint8))[0], return_counts=True)
-            codes.append(np.repeat(found, np.minimum(n, 2)))
+            codes.append(cover_sample(np.frombuffer(_bytes(text), np.uint8))[0])
             owners.append(np.full(len(codes[-1]), doc_id, np.int64))
         yield pa.record_batch({"code": np.concatenate(codes), "doc_id": np.concatenate(owners)})
 

@@ -13,11 +13,10 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmeter.llm.bpe import SPLIT_PATTERN, rank_file, read_ranks
+from gridmeter.llm.bpe import rank_file, text_encoder
 
 Sections = Callable[[str], "np.ndarray"]
 
@@ -34,18 +33,18 @@ def line_starts(text: str) -> np.ndarray:
 
 
 @cache
-def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    with open(path, "rb") as file:
-        ranks = read_ranks(file.read())
+def _sizes(path: str) -> np.ndarray:
+    """The number of bytes of each token."""
+    ranks = text_encoder(path).rules.ranks
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = list(map(len, ranks))
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    return sizes
 
 
 def token_spans(text: str, path: str) -> tuple[np.ndarray, np.ndarray]:
     """First and last character of every token; tokens within one character share it."""
-    encoding, sizes = _encoding(path)
-    ends = np.cumsum(sizes[encoding.encode_to_numpy(text)])
+    ids = np.array(text_encoder(path).encode(text).split(), np.int64)
+    ends = np.cumsum(_sizes(path)[ids])
     starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
     if text.isascii():
         return starts, ends - 1

@@ -97,6 +97,18 @@ def test_repeated_passages_are_removed(docs, none):
     assert substring_dedup.remove_repeats(none).count() == 0
 
 
+def test_a_log_is_not_one_large_bucket(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "WIDE", 100)
+    log = "".join(f"{i:06d} GET /index.html?from=start&lang=de HTTP/1.1 200 OK served by node-3 in the usual time\n" for i in range(1000))
+    batch = substring_dedup.pa.RecordBatch.from_pylist([{"doc_id": 1, "text": log}])
+    (samples,) = substring_dedup._samples(iter([batch]))
+    n = substring_dedup.np.unique(samples.column("code"), return_counts=True)[1]
+    assert n.max() > substring_dedup.WIDE
+    docs = spark.createDataFrame([(1, log), (2, log[50_000:])], "doc_id long, text string")
+    found = {r.doc_id: r.kept for r in substring_dedup.remove_repeats(docs).collect()}
+    assert bytes(found[2]) == b"" and len(found[1]) == len(log)
+
+
 def test_passages_around_frequent_samples(docs, monkeypatch):
     monkeypatch.setattr(substring_dedup, "WIDE", 2)
     usual = {r.doc_id: r.kept_sha256 for r in substring_dedup.remove_repeats(docs).collect()}
@@ -174,6 +186,12 @@ def test_section_counts_add_up(docs, none, rule):
     assert token_counts.section_token_counts(none).count() == 0
 
 
+@pytest.mark.parametrize("text", [" " * 800_000 + "a", "-" * 50_000 + "ab" * 20_000])
+def test_long_runs_have_the_tokens_of_their_encoding(text):
+    first, last = token_counts.token_spans(text, bpe.rank_file())
+    assert len(first) == len(bpe.text_encoder(bpe.rank_file()).encode(text).split()) and last[-1] == len(text) - 1
+
+
 def test_a_crossing_token_goes_to_one_section_by_the_rule():
     np = token_counts.np
     first, last, starts = np.array([0, 2]), np.array([1, 6]), np.array([0, 3, 6])
@@ -209,7 +227,7 @@ def test_differencing_is_tighter_than_largest_first():
 def test_contained_items_are_found(spark, docs, none):
     rng = random.Random(9)
     items = [(i, _text(rng, n)) for i, n in enumerate([3, 5, 7, 12, 20, 40, 90, 200])] + [(50, None), (51, "")]
-    texts = []
+    texts = [f"so {items[0][1]} it is", items[0][1], " und ".join(items[0][1].split())]
     for _, item in items[1:8]:
         words = item.split()
         texts.append(" ".join([_text(rng, 700), *words, _text(rng, 300)]))
@@ -226,9 +244,10 @@ def test_contained_items_are_found(spark, docs, none):
         for i, t in rows
         for k, item in items
         if shingles(item) and len(shingles(item) & shingles(t)) >= 0.8 * len(shingles(item))
+        or 0 < len((item or "").split()) < 5 and f" {item} " in f" {t} "
     }
     found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) >= 7
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and len(expected) >= 9
     assert decontamination.contaminated(none, benchmark).count() == 0
     assert decontamination.drop_contaminated(docs, benchmark).columns == docs.columns
 
@@ -292,7 +311,7 @@ def test_languages_of_unseen_texts(spark, none):
         rows.append((i, " ".join("".join(rng.choices(sounds[lang].split(), k=3)) for _ in range(30)), lang))
     learned = spark.createDataFrame(rows[:90] + [(500, None, "aa"), (501, "ba", None)], "doc_id long, text string, lang string")
     profiles = language_id.learn_profiles(learned, docs_per_language=20)
-    asked = [(i, t) for i, t, _ in rows[90:]] + [(600, None), (601, "12 -- 3")]
+    asked = [(i, t) for i, t, _ in rows[90:]] + [(600, None), (601, "12 -- 3 ½ ² ① Ⅷ _")]
     found = language_id.identify_languages(spark.createDataFrame(asked, "doc_id long, text string"), profiles).collect()
     answers = {r.doc_id: r.lang_pred for r in found}
     assert sum(answers[i] == lang for i, _, lang in rows[90:]) >= 29

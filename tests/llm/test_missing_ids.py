@@ -58,7 +58,7 @@ def test_rows_with_a_benchmark_item_go_whatever_their_id(spark, docs):
     benchmark = spark.createDataFrame([(7, LONG), (None, "a b c"), (8, None)], "item_id long, text string")
     clean = decontamination.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert sorted((r.text or "" for r in clean.collect())) == sorted(t or "" for _, t in ROWS if t != LONG)
+    assert sorted((r.text or "" for r in clean.collect())) == sorted(t or "" for _, t in ROWS if t not in (LONG, "a b c"))
 
 
 def test_benchmark_items_with_a_shared_or_missing_id_are_found(spark):
