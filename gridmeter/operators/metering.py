@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmeter import schemas
@@ -56,13 +56,40 @@ def reading_segments(curated: DataFrame) -> DataFrame:
     )
 
 
-def hourly_aggregates(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _usage_totals(whole: Window, fractional: bool, prefix: str = "") -> list[Column]:
+    """Window sums over a device-hour from which :func:`_usage` gives its units and active seconds."""
+    has_next = F.col("next_ts").isNotNull()
+    if fractional:
+        dt = F.unix_micros("next_ts") - F.unix_micros("ts")
+        seconds = dt / F.lit(1_000_000.0)
+    else:
+        dt = seconds = F.col("_next_s") - F.col("_s")
+    segment = F.when(has_next, F.lit(0.5) * (F.col("rate") + F.col("next_rate")) * seconds)
+    active = F.when(has_next & (F.col("state") == "ACTIVE"), dt)
+    return [F.sum(segment).over(whole).alias(f"{prefix}_units"), F.sum(active).over(whole).alias(f"{prefix}_active")]
+
+
+def _usage(fractional: bool, prefix: str = "") -> tuple[Column, Column]:
+    """Delivered units and active seconds of a device-hour; needs ``samples_count`` and ``_rates``."""
+    units = (
+        F.when(F.col("samples_count") == 1, F.lit(0.0))
+        .when(F.col("_rates") < F.col("samples_count"), F.lit(None).cast("double"))
+        .otherwise(F.col(f"{prefix}_units"))
+    )
+    active = F.coalesce(F.col(f"{prefix}_active"), F.lit(0))
+    if fractional:  # from microseconds, with an exact half to the even second
+        active = F.bround(active.cast("decimal(20,0)") * F.lit("0.000001").cast("decimal(7,6)"))
+    return units, F.least(F.greatest(active, F.lit(0)), F.lit(MAX_ACTIVE_SECONDS)).cast("long")
+
+
+def hourly_aggregates(curated: DataFrame, by: Sequence[str] = (), fractional: bool = False) -> DataFrame:
     """Samples, value statistics, delivered units and active seconds per device and hour.
 
     ``site_id`` and ``device_type`` come from the hour's first reading.  A group
     with one reading delivers 0.0 units; any null rate in a larger group makes
     the units null.  Active seconds are clamped to 0..3600.  Columns named in
-    ``by`` divide device-hours further and lead the result.
+    ``by`` divide device-hours further and lead the result.  Times are floored to whole
+    seconds before they are subtracted, unless ``fractional`` asks for microseconds.
 
     All figures are window aggregates over the (device, hour) partition that
     the pairing window already built, read off the hour's first row; this
@@ -71,10 +98,6 @@ def hourly_aggregates(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     p = paired_readings(curated, by)
     whole = Window.partitionBy("device_id", "hour_utc", *by)
-    has_next = F.col("_next_s").isNotNull()
-    dt = F.col("_next_s") - F.col("_s")
-    segment = F.when(has_next, F.lit(0.5) * (F.col("rate") + F.col("next_rate")) * dt)
-    active_dt = F.when(has_next & (F.col("state") == "ACTIVE"), dt)
     g = p.select(
         *by,
         "device_id",
@@ -87,15 +110,9 @@ def hourly_aggregates(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min("value").over(whole).alias("value_min"),
         F.max("value").over(whole).alias("value_max"),
         F.count("rate").over(whole).alias("_rates"),
-        F.sum(segment).over(whole).alias("_units"),
-        F.sum(active_dt).over(whole).alias("_active"),
+        *_usage_totals(whole, fractional),
     ).where(F.col("_rn") == 1)
-    units = (
-        F.when(F.col("samples_count") == 1, F.lit(0.0))
-        .when(F.col("_rates") < F.col("samples_count"), F.lit(None).cast("double"))
-        .otherwise(F.col("_units"))
-    )
-    active = F.least(F.greatest(F.coalesce(F.col("_active"), F.lit(0)), F.lit(0)), F.lit(MAX_ACTIVE_SECONDS))
+    units, active = _usage(fractional)
     return g.select(
         *by,
         "device_id",
@@ -107,7 +124,31 @@ def hourly_aggregates(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "value_min",
         "value_max",
         units.alias("delivered_units"),
-        active.cast("long").alias("active_seconds"),
+        active.alias("active_seconds"),
+    )
+
+
+def fractional_seconds_effect(curated: DataFrame) -> DataFrame:
+    """Units and active seconds of each device-hour by fractional seconds, beside those by whole seconds."""
+    whole = Window.partitionBy("device_id", "hour_utc")
+    g = paired_readings(curated).select(
+        "device_id",
+        "hour_utc",
+        "_rn",
+        F.count(F.lit(1)).over(whole).alias("samples_count"),
+        F.count("rate").over(whole).alias("_rates"),
+        *_usage_totals(whole, True, "fractional"),
+        *_usage_totals(whole, False, "whole"),
+    )
+    units, active = _usage(True, "fractional")
+    whole_units, whole_active = _usage(False, "whole")
+    return g.where(F.col("_rn") == 1).select(
+        "device_id",
+        "hour_utc",
+        units.alias("delivered_units"),
+        active.alias("active_seconds"),
+        whole_units.alias("whole_units"),
+        whole_active.alias("whole_active_seconds"),
     )
 
 
@@ -155,3 +196,35 @@ def bill_lineage(curated: DataFrame, rate_card: DataFrame) -> DataFrame:
     return by_file.join(currencies, "device_type").select(
         "site_id", "hour_utc", "device_type", "currency", "source_file", "batches", "readings"
     )
+
+
+def dated_price_billing(hourly: DataFrame, prices: DataFrame) -> DataFrame:
+    """Bills from a price list with dated entries: ``device_type``, ``currency``, ``unit_price`` and ``valid_from``.
+
+    An entry holds from ``valid_from`` until the next one of its device type and currency.  An hour is priced by
+    the entries that hold when it begins, so a change within an hour counts from the next one on.  An entry
+    listed twice charges twice, and hours before the first entry are left out.
+    """
+    starts = prices.select("device_type", "currency", "valid_from").distinct()
+    following = Window.partitionBy("device_type", "currency").orderBy("valid_from")
+    periods = starts.withColumn("_until", F.lead("valid_from").over(following))
+    # The periods of each type form one short list, so usage is joined by equality and not by a range of times.
+    entries = (
+        prices.join(periods, ["device_type", "currency", "valid_from"])
+        .groupBy("device_type")
+        .agg(F.collect_list(F.struct("currency", "valid_from", "_until", "unit_price")).alias("_entries"))
+    )
+    hour = F.col("hour_utc")
+    holding = F.filter(
+        "_entries", lambda e: (e["valid_from"] <= hour) & (e["_until"].isNull() | (hour < e["_until"]))
+    )
+    priced = (
+        hourly.where(F.col("site_id").isNotNull())
+        .join(entries, "device_type")
+        .select("site_id", "hour_utc", "device_type", "delivered_units", F.explode(holding).alias("_entry"))
+        .select("*", "_entry.currency", "_entry.valid_from", "_entry.unit_price")
+    )
+    return priced.groupBy("site_id", "hour_utc", "device_type", "currency", "valid_from").agg(
+        F.coalesce(F.sum("delivered_units"), F.lit(0.0)).alias("total_delivered_units"),
+        F.coalesce(F.sum(F.col("delivered_units") * F.col("unit_price")), F.lit(0.0)).alias("amount"),
+    )

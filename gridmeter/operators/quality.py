@@ -130,6 +130,24 @@ def device_last_seen(curated: DataFrame) -> DataFrame:
     return curated.groupBy("device_id").agg(F.max("ts").alias("last_ts"))
 
 
+def _frequent_reporters(devices: DataFrame, max_interval_s: int) -> DataFrame:
+    """Devices checked for silence: ``device_id``, first full hour of service and their registry rows."""
+    candidates = devices.where(
+        (F.col("expected_interval_s") <= max_interval_s) & F.col("commissioned_at").isNotNull()
+    ).select("device_id", "site_id", ceil_hour("commissioned_at").alias("_first"))
+    # A device listed more than once has one service, from its earliest start.
+    return candidates.groupBy("device_id").agg(
+        F.min("_first").alias("_first"),
+        F.collect_set(F.struct("_first", "site_id")).alias("_rows"),
+    )
+
+
+def _site_by_hour() -> Column:
+    """The site of an hour, from the registry rows that have started by then."""
+    covering = F.filter("_rows", lambda r: r["_first"] <= F.col("hour_utc"))
+    return F.array_min(F.transform(covering, lambda r: r["site_id"]))
+
+
 def silence_hour_grid(
     curated: DataFrame, devices: DataFrame, max_interval_s: int = SILENCE_MAX_INTERVAL_S
 ) -> DataFrame:
@@ -140,25 +158,15 @@ def silence_hour_grid(
     from readings.  ``observed`` tells whether the hour has a reading.
     Returns ``device_id, hour_utc, site_id, observed``.
     """
-    candidates = devices.where(
-        (F.col("expected_interval_s") <= max_interval_s) & F.col("commissioned_at").isNotNull()
-    ).select("device_id", "site_id", ceil_hour("commissioned_at").alias("_first"))
-    # A device listed more than once gets one grid, from its earliest start.
-    starts = candidates.groupBy("device_id").agg(
-        F.min("_first").alias("_first"),
-        F.collect_set(F.struct("_first", "site_id")).alias("_rows"),
-    )
     last = curated.where(F.col("ts").isNotNull()).groupBy("device_id").agg(
         floor_hour(F.max("ts")).alias("_last")
     )
+    starts = _frequent_reporters(devices, max_interval_s)
     bounds = last.join(starts, "device_id", "inner").where(F.col("_first") <= F.col("_last"))
     hours = bounds.select(
         "device_id", "_rows", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour_utc")
     )
-    # Each hour takes its site from the registry rows that have started by then.
-    covering = F.filter("_rows", lambda r: r["_first"] <= F.col("hour_utc"))
-    site = F.array_min(F.transform(covering, lambda r: r["site_id"]))
-    grid = hours.select("device_id", "hour_utc", site.alias("site_id"))
+    grid = hours.select("device_id", "hour_utc", _site_by_hour().alias("site_id"))
     seen = observed_hours(curated).withColumn("observed", F.lit(True))
     return grid.join(seen, ["device_id", "hour_utc"], "left").select(
         "device_id", "hour_utc", "site_id", F.coalesce(F.col("observed"), F.lit(False)).alias("observed")
@@ -168,11 +176,23 @@ def silence_hour_grid(
 def rule_silence(
     curated: DataFrame, devices: DataFrame, max_interval_s: int = SILENCE_MAX_INTERVAL_S
 ) -> DataFrame:
-    """R4: one row per grid hour without any reading of the device; site from the registry."""
-    grid = silence_hour_grid(curated, devices, max_interval_s).where(~F.col("observed"))
-    hits = grid.select(
+    """R4: one row per hour of :func:`silence_hour_grid` without any reading of the device.
+
+    Only the gaps between neighbouring observed hours are listed, so the work follows the hours
+    with readings and the silent ones, not the length of each device's service.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    seen = observed_hours(curated).join(_frequent_reporters(devices, max_interval_s), "device_id")
+    earlier = F.lag("hour_utc").over(Window.partitionBy("device_id").orderBy("hour_utc"))
+    gaps = (
+        seen.where(F.col("hour_utc") >= F.col("_first"))
+        .withColumn("_from", F.coalesce(earlier + hour, "_first"))
+        .where(F.col("_from") < F.col("hour_utc"))
+    )
+    silent = gaps.select("device_id", "_rows", F.explode(F.sequence("_from", F.col("hour_utc") - hour, hour)).alias("hour_utc"))
+    hits = silent.select(
         "device_id",
-        "site_id",
+        _site_by_hour().alias("site_id"),
         F.col("hour_utc").alias("ts"),
         F.lit(None).cast("string").alias("batch_id"),
     )

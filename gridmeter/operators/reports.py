@@ -8,6 +8,8 @@ month, site and device type.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -676,5 +678,6 @@ def late_data_restatement(curated: DataFrame, grace_hours: int = 2) -> DataFrame
 
 
 def batches_as_of(batches: DataFrame, as_of: str) -> DataFrame:
-    """Deliveries whose claimed arrival is at or before ``as_of`` (ISO 8601 text)."""
+    """Deliveries whose claimed arrival is at or before ``as_of`` (ISO 8601 text; other text is an error)."""
+    dt.datetime.fromisoformat(as_of)
     return batches.where(parse_instant("ingested_at") <= F.lit(as_of).try_cast("timestamp"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmeter.operators import curation, graph, ledger, line_fields, metering, quality, reports, sketches
+from gridmeter.operators import curation, estimates, graph, ledger, line_fields, metering, quality, reports, sketches
 from gridmeter.plans.core import curated, load
 from gridmeter.sources import classify_lines, parse_batch_lines
 
@@ -271,3 +271,23 @@ def billing_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Balances and postings of site bills for each day of deliveries."""
     t = load(spark, folder)
     return ledger.billing_ledger(t.reading_batches, t.devices, t.rate_card)
+
+
+def fractional_seconds_metering(spark: SparkSession, folder: str) -> DataFrame:
+    """What metering by fractional instead of whole seconds changes in each device-hour."""
+    return metering.fractional_seconds_effect(curated(spark, folder))
+
+
+def unmetered_usage_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage between the readings of different hours, which hourly metering leaves out."""
+    return estimates.unmetered_usage(curated(spark, folder))
+
+
+def site_peak_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's highest combined flow rate per day, for capacity planning."""
+    return estimates.site_peak_demand(curated(spark, folder))
+
+
+def site_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomalies of each site grouped into incidents, so that one disturbance gives one alert."""
+    return estimates.site_incidents(_anomalies(spark, folder))

@@ -1,12 +1,15 @@
-"""Readers for the telemetry tables and the raw NDJSON landing files."""
+"""Readers for the telemetry tables and the raw NDJSON landing files, and published sets of tables."""
 
-from gridmeter.sources.landing import classify_lines, parse_batch_lines, read_ndjson_lines
+from gridmeter.sources.landing import classify_lines, number_lines, parse_batch_lines, read_ndjson_lines
+from gridmeter.sources.published import PublishedTables
 from gridmeter.sources.tables import LandingDirectory, TelemetryTables, read_csv_dimension, read_table
 
 __all__ = [
     "LandingDirectory",
+    "PublishedTables",
     "TelemetryTables",
     "classify_lines",
+    "number_lines",
     "parse_batch_lines",
     "read_csv_dimension",
     "read_ndjson_lines",

@@ -21,34 +21,45 @@ _JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def read_ndjson_lines(spark: SparkSession, folder: str, glob: str = "*.ndjson") -> DataFrame:
+def read_placed_lines(spark: SparkSession, folder: str, glob: str = "*.ndjson") -> DataFrame:
     """One row per physical line of the landing files: ``source_file, line_number, line``.
 
-    Large files are read in several splits.  ``line_number`` is the 0-based
-    physical line: the position in the split plus the lines of the file's
-    earlier splits, taken from a table with one row per split.  ``source_file``
-    is the file's name.
+    ``source_file`` is the file's name.  Large files are read in several splits, and a split can't tell how many lines
+    come before it.  ``line_number`` is therefore the line's place: where its split begins and a number that
+    increases within it.  :func:`number_lines` turns places into numbers.
     """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=glob).select(
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
-        "value",
+    # Names come with percent escapes, in which a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(folder, lineSep="\n", pathGlobFilter=glob).select(
+        name.alias("source_file"),
+        F.struct(
+            F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place")
+        ).alias("line_number"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Rows of :func:`read_placed_lines`, or derived from them, with 0-based physical line numbers.
+
+    A line's number is its position in the split plus the lines of the file's earlier splits, taken from a
+    table with one row per split.  ``placed`` is read twice, but only for its places the first time.
+    """
+    split, place = F.col("line_number.split"), F.col("line_number.place")
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
-        text.groupBy("_file", "_block")
-        .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        placed.groupBy("source_file", split.alias("_split"))
+        .agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_lines"))
         .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
         .drop("_lines")
     )
-    # Names come with percent escapes, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
-    return text.join(splits, ["_file", "_block"]).select(
-        name.alias("source_file"),
-        (F.col("_id") - F.col("_first") + F.col("_before")).alias("line_number"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
-    )
+    numbered = placed.withColumn("_split", split).join(splits, ["source_file", "_split"])
+    return numbered.withColumn("line_number", place - F.col("_first") + F.col("_before")).select(*placed.columns)
+
+
+def read_ndjson_lines(spark: SparkSession, folder: str, glob: str = "*.ndjson") -> DataFrame:
+    """One row per physical line of the landing files, with its file's name and 0-based number."""
+    return number_lines(read_placed_lines(spark, folder, glob))
 
 
 def count_files(spark: SparkSession, folder: str, glob: str = "*.ndjson") -> int:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from gridmeter import schemas
 from gridmeter.session import configure
-from gridmeter.sources.landing import count_files, parse_batch_lines, read_ndjson_lines
+from gridmeter.sources.landing import count_files, number_lines, parse_batch_lines, read_placed_lines
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,11 +33,15 @@ class LandingDirectory:
     def _at(self, name: str) -> str:
         return f"{self.path.rstrip('/')}/{name}"
 
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """Physical lines of the readings files; ``source_file`` is the path below the directory."""
-        lines = read_ndjson_lines(spark, self._at("raw/readings"), self.readings_glob)
+    def placed_lines(self, spark: SparkSession) -> DataFrame:
+        """Lines of the readings files with their places; ``source_file`` is the path below the directory."""
+        lines = read_placed_lines(spark, self._at("raw/readings"), self.readings_glob)
         return lines.withColumn("source_file", F.concat(F.lit("raw/readings/"), F.col("source_file")))
 
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """Lines of the readings files with their 0-based numbers."""
+        return number_lines(self.placed_lines(spark))
+
     def count_files(self, spark: SparkSession) -> int:
         return count_files(spark, self._at("raw/readings"), self.readings_glob)
 

@@ -217,20 +217,20 @@ def test_silent_hours_between_commissioning_and_last_reading(spark):
 
 def test_empty_input_gives_typed_empty_tables_and_zero_counts(spark, tmp_path):
     from gridmeter.plans.refresh import run_full_refresh
-    from gridmeter.sources import TelemetryTables
+    from gridmeter.sources import PublishedTables, TelemetryTables
 
     empty = batches_df(spark, [])
     tables = TelemetryTables(empty, devices_df(spark, DEVICE), rate_card_df(spark, RATES), spark.createDataFrame([], "source_file string, line_number long, line string"))
     summary = run_full_refresh(spark, tables, str(tmp_path / "out")).first()
     assert summary["batches_total"] == 0 and summary["readings_kept"] == 0
     assert summary["anomalies_by_rule"]["R1"] == 0
-    cur = spark.read.parquet(str(tmp_path / "out" / "readings_curated"))
+    cur = PublishedTables(spark, str(tmp_path / "out")).read("readings_curated")
     assert cur.count() == 0 and "ts" in cur.columns
 
 
 def test_full_refresh_is_repeatable(spark, tmp_path):
     from gridmeter.plans.refresh import run_full_refresh
-    from gridmeter.sources import TelemetryTables
+    from gridmeter.sources import PublishedTables, TelemetryTables
 
     rows = [
         batch("B1", [reading("2026-04-01T12:00:00Z"), reading("2026-04-01T12:00:10Z", 2000.0)]),
@@ -240,9 +240,11 @@ def test_full_refresh_is_repeatable(spark, tmp_path):
     tables = TelemetryTables(batches_df(spark, rows), devices_df(spark, DEVICE), rate_card_df(spark, RATES), None)
     out = str(tmp_path / "out")
     first = run_full_refresh(spark, tables, out).drop("duration_seconds").collect()
-    tables_a = {n: spark.read.parquet(f"{out}/{n}").collect() for n in ("readings_curated", "dq_anomalies", "hourly_aggregates", "hourly_billing")}
+    written = PublishedTables(spark, out)
+    tables_a = {n: written.read(n).collect() for n in ("readings_curated", "dq_anomalies", "hourly_aggregates", "hourly_billing")}
     second = run_full_refresh(spark, tables, out).drop("duration_seconds").collect()
-    tables_b = {n: spark.read.parquet(f"{out}/{n}").collect() for n in tables_a}
+    tables_b = {n: written.read(n).collect() for n in tables_a}
+    assert list(written.versions()) == [1, 2]
     assert first == second and tables_a == tables_b
     s = first[0]
     assert s["batches_total"] == 3 and s["batches_unique"] == 2 and s["batches_duplicate_discarded"] == 1

@@ -6,7 +6,7 @@ import pytest
 
 from gridmeter.operators.line_fields import field_report
 from gridmeter.plans.refresh import run_full_refresh
-from gridmeter.sources import TelemetryTables
+from gridmeter.sources import PublishedTables, TelemetryTables
 from gridmeter import __main__ as command_line
 from gridmeter.sources.landing import classify_lines, count_files, parse_batch_lines, read_ndjson_lines
 
@@ -64,7 +64,7 @@ def test_landing_directory_runs_the_full_refresh(spark, tmp_path):
     summary = run_full_refresh(spark, tables, str(tmp_path / "out")).first()
     assert summary["batches_total"] == 2 and summary["batches_unique"] == 1
     assert summary["readings_kept"] == 2 and summary["anomalies_by_rule"]["R1"] == 1
-    cur = spark.read.parquet(str(tmp_path / "out" / "readings_curated")).orderBy("reading_pos").collect()
+    cur = PublishedTables(spark, str(tmp_path / "out")).read("readings_curated").orderBy("reading_pos").collect()
     assert [r["source_file"] for r in cur] == ["raw/readings/2026-04-01T00.ndjson"] * 2
     assert cur[0]["line_number"] == 0 and cur[0]["temperature"] == 20.0
 
@@ -154,11 +154,12 @@ def test_command_line_sets_bad_lines_aside(spark, tmp_path):
     folder = _landing(tmp_path, lines)
     for _ in range(2):
         command_line.main(["--data-dir", folder, "--out-dir", out])
-        summary = spark.read.json(f"{out}/dq_summary.json").first()
+        written = PublishedTables(spark, out)
+        summary = spark.read.json(f"{written.folder()}/dq_summary.json").first()
         assert (summary["files_read"], summary["batches_total"], summary["lines_quarantined"]) == (2, 1, 2)
-        bad = spark.read.parquet(f"{out}/lines_quarantined").orderBy("line_number").collect()
+        bad = written.read("lines_quarantined").orderBy("line_number").collect()
         assert [tuple(r) for r in bad] == [
             ("raw/readings/2026-04-01T00.ndjson", 1, "oops", "not_an_object"),
             ("raw/readings/2026-04-01T00.ndjson", 2, no_site, "missing_id"),
         ]
-        assert spark.read.parquet(f"{out}/readings_curated").count() == 1
+        assert written.read("readings_curated").count() == 1
