@@ -4,7 +4,7 @@ Landed files are read with the file stream source in arrival order, a bounded
 number per micro-batch.  Each micro-batch (``foreachBatch``):
 
 1. keeps the first copy of each batch id in file order and drops ids that an
-   earlier epoch already ingested (an anti-join with the stored ids);
+   earlier epoch already ingested (an anti-join with the stored ids of the same buckets);
 2. curates the new batches and appends their readings;
 3. restates whatever the new readings change: the device-hours they fall in
    (usage, then the bills of those hours), the spike verdicts from each
@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from gridmeter import schemas
 from gridmeter.functions import floor_hour, python_float_text
 from gridmeter.operators import curation, funnel, metering, quality
-from gridmeter.sources.landing import classify_lines, count_lines, parse_batch_lines
+from gridmeter.sources.landing import classify_lines, count_lines
+from gridmeter.streaming.ids import SeenIds
 from gridmeter.streaming.store import EpochStore
 
 LANDED_SCHEMA = T.StructType(
@@ -43,14 +44,8 @@ LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
-QUARANTINE_SCHEMA = T.StructType(LINE_SCHEMA.fields + [T.StructField("reason", T.StringType())])
-LINE_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("lines_read", T.LongType()),
-        T.StructField("lines_parsed", T.LongType()),
-        T.StructField("lines_quarantined", T.LongType()),
-    ]
+CLASSIFIED_SCHEMA = T.StructType(
+    LANDED_SCHEMA.fields + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
 )
 
 SINKS = ("curated", "hourly", "billing", "alerts", "spikes", "silence", "funnel", "status")
@@ -77,7 +72,10 @@ CURATED_SCHEMA = T.StructType(
 # years of days stay apart, and devices with broken clocks cannot add folders without end.
 DAY_FOLDERS = 1_024
 STORED_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("day_folder", T.IntegerType())])
-IDS_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
+# The last readings of each device and event day, from which spike verdicts take their history.
+TAILS_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("day", T.IntegerType())])
+DAYS_SCHEMA = T.StructType([T.StructField("day", T.IntegerType())])
+DEVICE_HOURS_SCHEMA = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("ts", T.TimestampType())])
 ANOMALY_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampType() if c == "ts" else T.StringType()) for c in schemas.ANOMALY_COLUMNS]
 )
@@ -123,9 +121,22 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
-def _day_folder():
-    """Folder number of a reading's event day; -1 for readings without a time."""
-    return F.coalesce(F.pmod(F.unix_date(F.to_date("ts")), F.lit(DAY_FOLDERS)), F.lit(-1))
+def _day():
+    """Number of a reading's event day; null for readings without a time."""
+    return F.unix_date(F.to_date("ts")).alias("day")
+
+
+def _folder_of(day):
+    """Folder number of an event day; -1 for readings without a time."""
+    return F.coalesce(F.pmod(day, F.lit(DAY_FOLDERS)), F.lit(-1))
+
+
+def _last_readings(rows: DataFrame, *by: str) -> DataFrame:
+    """The last ``SPIKE_HISTORY`` readings of each group in event order."""
+    w = Window.partitionBy(*by).orderBy(
+        F.col("ts").desc(), F.col("batch_id").desc_nulls_first(), F.col("reading_pos").desc()
+    )
+    return rows.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= quality.SPIKE_HISTORY).drop("_k")
 
 
 class TelemetryStream:
@@ -144,6 +155,7 @@ class TelemetryStream:
         self.spark = spark
         self.landing_dir = landing_dir
         self.store = EpochStore(spark, state_dir)
+        self.ids = SeenIds(self.store)
         self.devices = devices
         self.rate_card = rate_card
         wanted = set(sinks)
@@ -178,16 +190,15 @@ class TelemetryStream:
     def process(self, landed: DataFrame, epoch: int) -> None:
         store = self.store
         landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
-        seen = store.read_or_empty("batch_ids", IDS_SCHEMA, before=epoch).select("batch_id")
+        seen = self.ids.like(landed, epoch)
         fresh = (
             curation.dedup_batches(landed).join(seen, "batch_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         )
-        store.write("batch_ids", epoch, fresh.select("batch_id"))
+        self.ids.add(fresh, epoch)
         curated = curation.curate_readings(fresh, self.devices)
-        store.write("curated", epoch, curated.withColumn("day_folder", _day_folder()), by="day_folder")
+        store.write("curated", epoch, curated.withColumn("day_folder", _folder_of(_day())), by="day_folder")
         stored = store.read_or_empty("curated", STORED_SCHEMA)
         new_rows = stored.where(F.col("epoch") == epoch).drop("epoch", "day_folder")
-        every_row = stored.where(F.col("epoch") <= epoch).drop("epoch", "day_folder")
 
         if "funnel" in self.sinks:
             store.write("funnel", epoch, funnel.ingest_funnel(landed, fresh, self.devices))
@@ -198,39 +209,53 @@ class TelemetryStream:
         if "hourly" in self.sinks:
             self._restate_hours(new_rows, epoch)
         if "spikes" in self.sinks:
-            self._rejudge_spikes(new_rows, every_row, epoch)
+            self._rejudge_spikes(new_rows, epoch)
         if "silence" in self.sinks:
+            # Silence depends only on the hours in which a device reported.
+            hours = quality.observed_hours(new_rows).withColumnRenamed("hour_utc", "ts")
+            store.write("device_hours", epoch, hours)
             touched = new_rows.select("device_id").distinct()
-            history = every_row.join(touched, "device_id", "left_semi")
+            stored_hours = store.read_or_empty("device_hours", DEVICE_HOURS_SCHEMA).where(F.col("epoch") <= epoch)
+            history = stored_hours.join(touched, "device_id", "left_semi")
             store.write("silence_devices", epoch, touched)
             store.write("silence", epoch, quality.rule_silence(history, self.devices))
         fresh.unpersist()
         landed.unpersist()
 
-    def _rejudge_spikes(self, new_rows: DataFrame, every_row: DataFrame, epoch: int) -> None:
+    def days_from(self, new_rows: DataFrame, epoch: int) -> list[int]:
+        """Folders of all days with readings from the earliest new reading on, and of readings without a time."""
+        self.store.write("event_days", epoch, new_rows.where(F.col("ts").isNotNull()).select(_day()).distinct())
+        known = self.store.read_or_empty("event_days", DAYS_SCHEMA).where(F.col("epoch") <= epoch)
+        first = known.where(F.col("epoch") == epoch).agg(F.min("day").alias("_first"))
+        later = known.join(first, F.col("day") >= F.col("_first")).select(_folder_of(F.col("day")).alias("folder"))
+        return [-1, *(row["folder"] for row in later.distinct().collect())]  # at most DAY_FOLDERS + 1 numbers
+
+    def _rejudge_spikes(self, new_rows: DataFrame, epoch: int) -> None:
         """Re-judge R3 from each touched device's earliest new reading onwards.
 
         Readings before that point keep their verdicts: their preceding 30
-        readings did not change.  The re-judged range gets the device's last
-        30 stored readings before it as context, taken with a per-device top-30.
+        readings did not change.  The re-judged readings lie on the days from the earliest new reading on, and only
+        these days are read.  The 30 readings before them come from there and from the last readings kept for
+        every earlier day.
         """
-        history = quality.SPIKE_HISTORY
+        store, columns = self.store, CURATED_SCHEMA.names
         starts = new_rows.groupBy("device_id").agg(F.min("ts").alias("_from"))
-        rows = every_row.join(starts, "device_id", "inner")
+        folders = self.days_from(new_rows, epoch)
+        stored = store.read_or_empty("curated", STORED_SCHEMA)
+        recent = stored.where((F.col("epoch") <= epoch) & F.col("day_folder").isin(folders)).select(*columns)
+        rows = recent.join(starts, "device_id", "inner")
         affected = F.col("ts").isNull() | (F.col("_from").isNotNull() & (F.col("ts") >= F.col("_from")))
-        later = rows.where(affected)
-        earlier = rows.where(~affected)
-        w = Window.partitionBy("device_id").orderBy(
-            F.col("ts").desc(), F.col("batch_id").desc_nulls_first(), F.col("reading_pos").desc()
-        )
-        context = earlier.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= history).drop("_k")
-        judged = quality.rule_spike(later.unionByName(context).drop("_from"))
-        marks = starts.select("device_id", "_from")
-        hits = judged.join(marks, "device_id").where(
-            F.col("ts").isNull() | (F.col("_from").isNotNull() & (F.col("ts") >= F.col("_from")))
-        ).drop("_from")
-        self.store.write("spike_marks", epoch, marks)
-        self.store.write("spikes", epoch, hits)
+        tails = store.latest("tails", ["device_id", "day"], TAILS_SCHEMA, only=starts.select("device_id"))
+        before = tails.where(~_folder_of(F.col("day")).isin(folders)).select(*columns)
+        context = _last_readings(rows.where(~affected).select(*columns).unionByName(before), "device_id")
+        judged = quality.rule_spike(rows.where(affected).select(*columns).unionByName(context))
+        hits = judged.join(starts, "device_id").where(affected).drop("_from")
+        store.write("spike_marks", epoch, starts)
+        store.write("spikes", epoch, hits)
+
+        touched = new_rows.where(F.col("ts").isNotNull()).select("device_id", _day()).distinct()
+        of_days = recent.withColumn("day", _day()).join(touched, ["device_id", "day"], "left_semi")
+        store.write("tails", epoch, _last_readings(of_days, "device_id", "day"))
 
     def _alert_rows(self, rows: DataFrame) -> DataFrame:
         r1 = rows.where((F.col("value") < quality.VALUE_MIN) | (F.col("value") > quality.VALUE_MAX))
@@ -280,9 +305,8 @@ class TelemetryStream:
         if "billing" in self.sinks and self.rate_card is not None:
             hours = touched.select(F.col("_h").alias("hour_utc")).distinct()
             store.write("billing_hours", epoch, hours)
-            current = store.latest("hourly", ["device_id", "hour_utc"], HOURLY_SCHEMA)
-            affected = current.join(hours, "hour_utc", "left_semi")
-            store.write("billing", epoch, metering.hourly_billing(affected, self.rate_card))
+            current = store.latest("hourly", ["device_id", "hour_utc"], HOURLY_SCHEMA, only=hours)
+            store.write("billing", epoch, metering.hourly_billing(current, self.rate_card))
 
     # ------------------------------------------------------------ current tables
 
@@ -360,20 +384,18 @@ class LineStream:
         query.awaitTermination()
 
     def process(self, lines: DataFrame, epoch: int) -> None:
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-        parsed, bad = parse_batch_lines(lines)
-        self.store.write("parsed", epoch, parsed)
-        self.store.write("quarantine", epoch, bad)
-        self.store.write("line_counts", epoch, count_lines(classify_lines(lines)))
-        lines.unpersist()
+        # Each line is parsed once; the three results are read off the stored lines.
+        self.store.write("lines", epoch, classify_lines(lines))
+
+    def _lines(self) -> DataFrame:
+        return self.store.read_or_empty("lines", CLASSIFIED_SCHEMA)
 
     def parsed(self) -> DataFrame:
-        return self.store.read_or_empty("parsed", LANDED_SCHEMA).drop("epoch")
+        return self._lines().where(F.col("reason").isNull()).select(*schemas.BATCH_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.store.read_or_empty("quarantine", QUARANTINE_SCHEMA).drop("epoch")
+        return self._lines().where(F.col("reason").isNotNull()).select(*LINE_SCHEMA.names, "reason")
 
     def line_counts(self) -> DataFrame:
         """Lines read, parsed and quarantined per landed file."""
-        counts = self.store.read_or_empty("line_counts", LINE_COUNTS_SCHEMA)
-        return counts.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in LINE_COUNTS_SCHEMA.names[1:]])
+        return count_lines(self._lines())
