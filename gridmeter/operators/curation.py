@@ -104,14 +104,3 @@ def pre_commissioning_dropped(winners: DataFrame, devices: DataFrame) -> DataFra
     """The (reading, registry row) pairs that curation removes."""
     _, dropped = split_commissioning(explode_readings(winners), devices)
     return dropped.select("batch_id", "device_id", "reading_pos", "ts", "commissioned_at")
-
-
-def merge_batches(store: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Upsert ``arrivals`` into a deduplicated batch ``store`` keyed by batch_id.
-
-    The stored copy stays unless an arriving copy comes earlier in file order;
-    rows without a batch_id are left out.
-    """
-    cols = schemas.BATCH_COLUMNS
-    both = store.select(*cols).unionByName(arrivals.select(*cols))
-    return dedup_batches(both.where(F.col("batch_id").isNotNull()))

@@ -158,19 +158,44 @@ def priced_usage(hourly: DataFrame, rate_card: DataFrame) -> DataFrame:
     return hourly.where(F.col("site_id").isNotNull()).join(rates, "device_type")
 
 
+BILL_KEYS = ["site_id", "hour_utc", "device_type", "currency", "unit_price"]
+
+
+def bills_by_price(hourly: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """Units and amount per (site, hour, device type, currency, price); unpriced usage is left out."""
+    g = priced_usage(hourly, rate_card).groupBy(*BILL_KEYS).agg(
+        F.coalesce(F.sum("delivered_units"), F.lit(0.0)).alias("total_delivered_units")
+    )
+    return g.withColumn("amount", F.col("total_delivered_units") * F.col("unit_price"))
+
+
 def hourly_billing(hourly: DataFrame, rate_card: DataFrame) -> DataFrame:
-    """Units and amount per (site, hour, device type, price, currency); unpriced usage is left out."""
-    g = priced_usage(hourly, rate_card).groupBy(
-        "site_id", "hour_utc", "device_type", "unit_price", "currency"
-    ).agg(F.coalesce(F.sum("delivered_units"), F.lit(0.0)).alias("total_delivered_units"))
-    return g.select(
-        "site_id",
-        "hour_utc",
-        "device_type",
-        "total_delivered_units",
-        (F.col("total_delivered_units") * F.col("unit_price")).alias("amount"),
-        "currency",
-    ).select(*schemas.BILLING_COLUMNS)
+    """Bills as :func:`bills_by_price` gives them, without the price."""
+    return bills_by_price(hourly, rate_card).select(*schemas.BILLING_COLUMNS)
+
+
+def bill_restatement(before: DataFrame, after: DataFrame, touched: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """Bills that changed batches touch, by the curated readings ``before`` and ``after`` the change.
+
+    ``touched`` has the ``batch_id`` of each changed batch.  A bill is touched if a device-hour with a reading of
+    such a batch is priced into it, before or after, even if its figures stay the same.
+    """
+    both = before.unionByName(after).join(touched, "batch_id", "left_semi").where(F.col("ts").isNotNull())
+    device_hours = both.select("device_id", floor_hour("ts").alias("hour_utc")).distinct()
+    hours = device_hours.select("hour_utc").distinct()
+    bills, keys = [], None
+    for readings, name in ((before, "old"), (after, "new")):
+        # Bills never cross an hour, so only touched hours are metered.
+        rows = readings.withColumn("hour_utc", floor_hour("ts")).join(hours, "hour_utc", "left_semi").drop("hour_utc")
+        hourly = hourly_aggregates(rows)
+        priced = priced_usage(hourly.join(device_hours, ["device_id", "hour_utc"], "left_semi"), rate_card).select(*BILL_KEYS)
+        keys = priced if keys is None else keys.unionByName(priced)
+        bills.append(
+            bills_by_price(hourly, rate_card)
+            .withColumnRenamed("total_delivered_units", f"{name}_units")
+            .withColumnRenamed("amount", f"{name}_amount")
+        )
+    return keys.distinct().join(bills[0], BILL_KEYS, "left").join(bills[1], BILL_KEYS, "left")
 
 
 def bill_lineage(curated: DataFrame, rate_card: DataFrame) -> DataFrame:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmeter.operators import curation, estimates, graph, ledger, line_fields, metering, quality, reports, sketches
 from gridmeter.plans.core import curated, load
-from gridmeter.sources import classify_lines, parse_batch_lines
+from gridmeter.session import checkpoint_root
+from gridmeter.sources import PublishedTables, classify_lines, parse_batch_lines, read_table
+from gridmeter.sources.landing import count_lines, require_ids
+from gridmeter.streaming.batches import BatchStore
+from gridmeter.streaming.store import EpochStore
 
 # Default moment for bills as they stood part-way through the data.
 DEFAULT_AS_OF = "2026-03-16T00:00:00Z"
@@ -227,10 +233,35 @@ def site_relocation_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.site_relocation_components(curated(spark, folder), load(spark, folder).devices)
 
 
+def write_lines(classified: DataFrame, root: str) -> PublishedTables:
+    """Publish classified lines as ``batches``, ``quarantine`` and ``line_counts`` below ``root``; each line is parsed once."""
+    spark = classified.sparkSession
+    published = PublishedTables(spark, root)
+    with published.new_version() as out:
+        classified.write.mode("overwrite").parquet(f"{out}/lines")
+        lines = spark.read.parquet(f"{out}/lines")
+        good = F.col("reason").isNull()
+        tables = {
+            "batches": lines.where(good).drop("line", "reason"),
+            "quarantine": lines.where(~good).select("source_file", "line_number", "line", "reason"),
+            "line_counts": count_lines(lines),
+        }
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(f"{out}/{name}")
+    return published
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark)}/gridmeter/{name}/{uuid.uuid4().hex}"
+
+
 def ingest_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw NDJSON batch lines parsed against the batch schema; bad lines are left out."""
-    parsed, _ = parse_batch_lines(load(spark, folder).batch_lines)
-    return parsed
+    """Raw NDJSON batch lines parsed against the batch schema.
+
+    Lines that are no batches and the counts of lines per file are written beside the result.
+    """
+    classified = classify_lines(load(spark, folder).batch_lines)
+    return write_lines(classified, _new_folder(spark, "batch_lines")).read("batches")
 
 
 def batch_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +274,24 @@ def merge_late_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The batch store after merging parsed late-landing lines into the delivered batches."""
     t = load(spark, folder)
     parsed, _ = parse_batch_lines(t.batch_lines)
-    return curation.merge_batches(t.reading_batches, parsed)
+    store = BatchStore(EpochStore(spark, _new_folder(spark, "batch_store")))
+    store.merge(t.reading_batches, 0)
+    store.merge(parsed, 1)
+    return store.read()
+
+
+def replay_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Site bills touched by batches that collectors sent again as raw lines, before and after merging them."""
+    t = load(spark, folder)
+    root = _new_folder(spark, "replay")
+    lines = write_lines(require_ids(classify_lines(read_table(spark, folder, "replay_lines"))), f"{root}/lines")
+    store = BatchStore(EpochStore(spark, f"{root}/store"))
+    store.merge(t.reading_batches, 0)
+    touched = store.merge(lines.read("batches"), 1).select("batch_id")
+    before, after = (curation.curate_readings(store.read(before=n), t.devices) for n in (1, 2))
+    return metering.bill_restatement(before, after, touched, t.rate_card).select(
+        *metering.BILL_KEYS, "old_units", "old_amount", "new_units", "new_amount"
+    )
 
 
 def batch_field_validation(spark: SparkSession, folder: str) -> DataFrame:

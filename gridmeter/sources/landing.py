@@ -136,6 +136,13 @@ def classify_lines(
     )
 
 
+def require_ids(classified: DataFrame) -> DataFrame:
+    """Classified lines in which a batch without a batch, device or site id or a device type has reason ``missing_id``."""
+    unidentified = F.greatest(*[F.col(c).isNull() for c in ("batch_id", "device_id", "site_id", "device_type")])
+    reason = F.when(F.col("reason").isNull() & unidentified, F.lit("missing_id")).otherwise(F.col("reason"))
+    return classified.withColumn("reason", reason)
+
+
 def parse_batch_lines(
     lines: DataFrame, extra_batch: T.StructType = NO_FIELDS, extra_reading: T.StructType = NO_FIELDS
 ) -> tuple[DataFrame, DataFrame]:
