@@ -33,6 +33,9 @@ SAMPLE = 24
 # Occurrences from which on a sample's surroundings are dealt out one string at a time.
 WIDE = 20_000
 
+# Occurrences within one document, such as a log, from which on each of them is counted.
+OFTEN = 32
+
 # Strings handled at a time, a memory bound for very long texts.
 _BLOCK = 1 << 19
 
@@ -74,11 +77,12 @@ def _bytes(text: str | None) -> bytes:
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The codes of each document's sample, as often as they occur."""
+    """The codes of each document's sample; one that it has several times comes twice, or as often as it is there from ``OFTEN`` on."""
     for batch in batches:
         codes, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            codes.append(cover_sample(np.frombuffer(_bytes(text), np.uint8))[0])
+            found, n = np.unique(cover_sample(np.frombuffer(_bytes(text), np.uint8))[0], return_counts=True)
+            codes.append(np.repeat(found, np.where(n < OFTEN, np.minimum(n, 2), n)))
             owners.append(np.full(len(codes[-1]), doc_id, np.int64))
         yield pa.record_batch({"code": np.concatenate(codes), "doc_id": np.concatenate(owners)})
 
