@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -70,6 +71,7 @@ NOTICES = {
         "Creative Commons BY-NC",
         "creativecommons.org/licenses/by-nc",
     ],
+    "unlicense": ["SPDX-License-Identifier: Unlicense", "released under the Unlicense", "unlicense.org"],
 }
 
 # Templates of fewer words are notices, and no span of a longer template may cover fewer.
@@ -233,13 +235,24 @@ class LicenseAutomaton:
 
     @staticmethod
     def _spans(found: list[tuple[int, str, int, int, float]], n_words: int) -> list[tuple[str, int, int, float]]:
-        """The spans of each label that cover most, none overlapping another, in the file's order."""
+        """The spans of each label that cover most, none overlapping another, in the file's order.
+
+        Licenses share paragraphs.  A span of which other labels' better spans hold half is theirs; notices always count.
+        """
         taken: dict[str, bytearray] = defaultdict(lambda: bytearray(n_words))
         spans = []
-        for _, label, first, last, share in sorted(found, key=lambda span: (-span[0], -span[4], span[2])):
-            if 1 not in taken[label][first : last + 1]:
-                taken[label][first : last + 1] = b"\1" * (last + 1 - first)
-                spans.append((label, first, last, share))
+
+        def is_theirs(span: tuple[int, str, int, int, float]) -> bool:
+            covered, label, first, last, _ = span
+            held = (words.count(1, first, last + 1) for other, words in taken.items() if other != label)
+            return covered >= NOTICE_WORDS and 2 * max(held, default=0) > last - first
+
+        ranked = sorted(found, key=lambda span: (-span[0], -span[4], span[2]))
+        for _, equals in groupby(ranked, key=lambda span: (span[0], span[4])):
+            for _, label, first, last, share in [span for span in equals if not is_theirs(span)]:
+                if 1 not in taken[label][first : last + 1]:
+                    taken[label][first : last + 1] = b"\1" * (last + 1 - first)
+                    spans.append((label, first, last, share))
         return sorted(spans, key=lambda span: span[1:3])
 
 
