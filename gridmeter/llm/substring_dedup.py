@@ -8,8 +8,10 @@ hold a repeat at all and which suffixes belong together:
 1. Each string of ``LENGTH`` bytes contains one sampled position, chosen by its content alone, so
    equal strings have it at the same distance from their start.
 2. Samples whose own bytes occur once in the corpus rule out all strings around them.
-3. The rest form buckets by sample.  A bucket's suffixes are sorted by their first
-   ``LENGTH`` bytes, and of equal neighbours all but the earliest are repeats.
+3. The rest form buckets by sample, and a task sorts one block of buckets at a time.  Suffixes are
+   sorted by their first ``PERIOD`` bytes only.  Long ties are resolved by ranks that were computed
+   beforehand for a difference cover of the block, a fifth of its positions: any two suffixes reach the
+   cover together after fewer than ``PERIOD`` steps.  Of equal strings all but the earliest are repeats.
 
 A sample with very many occurrences does not make a large bucket: the strings around it are
 dealt out to buckets by their whole content.
@@ -26,6 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmeter.session import checkpoint_root
+
 # Bytes of a string that counts as a repeat, and of the sampled strings within it.
 LENGTH = 100
 SAMPLE = 24
@@ -36,6 +40,10 @@ WIDE = 20_000
 # Occurrences within one document, such as a log, from which on each of them is counted.
 OFTEN = 32
 
+# Residues modulo PERIOD whose differences give every residue: a perfect difference cover.
+PERIOD = 31
+COVER = (1, 5, 11, 24, 25, 27)
+
 # Strings handled at a time, a memory bound for very long texts.
 _BLOCK = 1 << 19
 
@@ -155,7 +163,46 @@ def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out.batch()
 
 
-def repeats_in_bucket(passages: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
+def repeated_starts(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Indexes into ``starts`` of the strings of ``LENGTH`` bytes that equal an earlier one of the list."""
+    padded = np.concatenate([text, np.zeros(LENGTH + PERIOD, np.uint8)])
+
+    def strings(at: np.ndarray, size: int) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(padded, size)[at]
+
+    _, heads, n = np.unique(strings(starts, PERIOD).view(f"S{PERIOD}").ravel(), return_inverse=True, return_counts=True)
+    tied = np.flatnonzero(n[heads] > 1)
+    heads, starts = heads[tied], starts[tied]
+
+    # Ranks of the cover's strings, for the positions that a tied string can reach.
+    in_cover = np.isin(np.arange(PERIOD), COVER)
+    reached = np.zeros(len(padded), bool)
+    for step in range(PERIOD):
+        reached[starts + step] = True
+    cover = np.flatnonzero(reached)
+    cover = cover[in_cover[cover % PERIOD]]
+    cover = cover[np.argsort(strings(cover, LENGTH).view(f"S{LENGTH}").ravel())]
+    rank = np.zeros(len(padded), np.int64)
+    rank[cover] = np.arange(len(cover))
+    # Bytes that each string of the cover shares with the one before it.
+    shared = np.zeros(len(cover), np.int64)
+    for at in range(1, len(cover), _BLOCK):
+        ordered = strings(cover[at - 1 : at + _BLOCK], LENGTH)
+        differs = ordered[1:] != ordered[:-1]
+        shared[at : at + _BLOCK] = np.where(differs.any(axis=1), differs.argmax(axis=1), LENGTH)
+
+    repeated = np.zeros(len(starts), bool)
+    for step in range(PERIOD):
+        here = np.flatnonzero(in_cover[(starts + step) % PERIOD])
+        # Strings of the cover that agree in the bytes still to be compared have one rank.
+        rest = np.cumsum(shared < LENGTH - step)[rank[starts[here] + step]] if len(here) else here
+        key = heads[here] * (len(cover) + 1) + rest
+        order = np.argsort(key, kind="stable")  # equal strings stay in corpus order
+        repeated[here[order[1:][key[order[1:]] == key[order[:-1]]]]] = True
+    return tied[repeated]
+
+
+def repeats_among(passages: list[tuple[int, int, int, bytes]]) -> list[tuple[int, int, int]]:
     """Ranges of repeated strings among passages (doc_id, first, n, content) given in corpus order."""
     repeats, distinct, seen = [], [], set()
     for doc_id, first, n, content in passages:
@@ -164,35 +211,49 @@ def repeats_in_bucket(passages: list[tuple[int, int, int, bytes]]) -> list[tuple
         else:
             seen.add(content)
             distinct.append((doc_id, first, n, content))
-    if len(distinct) < 2:
+    if not distinct:
         return repeats
-    strings = [content[i : i + LENGTH] for _, _, n, content in distinct for i in range(n)]
-    # A stable sort leaves equal strings in corpus order.
-    order = sorted(range(len(strings)), key=strings.__getitem__)
-    repeated = sorted(b for a, b in zip(order, order[1:], strict=False) if strings[a] == strings[b])
-    if repeated:
-        owner = [(doc_id, first + i) for doc_id, first, n, _ in distinct for i in range(n)]
-        repeats += [(*owner[i], 1) for i in repeated]
+    doc_ids, firsts, counts = (np.array(column, np.int64) for column in list(zip(*distinct, strict=True))[:3])
+    begins = np.cumsum([0] + [len(content) for *_, content in distinct[:-1]])
+    owner = np.repeat(np.arange(len(distinct)), counts)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    text = np.frombuffer(b"".join(content for *_, content in distinct), np.uint8)
+    found = np.sort(repeated_starts(text, begins[owner] + within))
+    if len(found):  # neighbouring strings of a passage form one range
+        new = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(owner[found], prepend=-1) != 0))
+        of, start = owner[found[new]], within[found[new]]
+        sizes = np.diff(new, append=len(found))
+        repeats += zip(doc_ids[of].tolist(), (firsts[of] + start).tolist(), sizes.tolist(), strict=True)
     return repeats
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges of repeated strings, from passages ordered by bucket and place in the corpus."""
-    out, bucket, passages = _Rows(_RANGE_SCHEMA), None, []
+    out, block, strings = _Rows(_RANGE_SCHEMA), [], 0
+    bucket, passages = None, []
+
+    def close_bucket() -> int:
+        if len(passages) > 1:  # equal strings share a bucket, so several buckets can be sorted together
+            block.extend(passages)
+            return sum(n for _, _, n, _ in passages)
+        return 0
+
     for batch in batches:
         for key, *passage in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if passage[-1] is None:
                 out.rows.append(tuple(passage[:3]))
                 continue
             if key != bucket:
-                if len(passages) > 1:
-                    out.rows += repeats_in_bucket(passages)
+                strings += close_bucket()
                 bucket, passages = key, []
+                if strings > _BLOCK:
+                    out.rows += repeats_among(block)
+                    block, strings = [], 0
             if not passages or passages[-1] != passage:  # a repeated row gives the same passage again
                 passages.append(passage)
         yield out.batch()
-    if len(passages) > 1:
-        out.rows += repeats_in_bucket(passages)
+    close_bucket()
+    out.rows += repeats_among(block)
     yield out.batch()
 
 
@@ -229,21 +290,52 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """A number for each document, (doc_id, digest), in corpus order: by id, those without one last, then by digest."""
+    order = F.col("doc_id").asc_nulls_last(), F.col("digest")
+    checkpoint_root(rows.sparkSession)
+    return (
+        rows.select("doc_id", "digest")
+        .distinct()
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("number", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Texts without the passages that also occur earlier in the corpus.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts are taken
-    as UTF-8 bytes, a null text as empty.  Repeated rows are one document and get the same
-    result; different texts must have different ids.  Rows without an id have no place in the
-    order of documents and are left out.  A byte is removed if some string of 100 bytes that
+    as UTF-8 bytes, a null text as empty.  A byte is removed if some string of 100 bytes that
     covers it also starts earlier: in a document with a smaller ``doc_id``, or in the same
     document before it.  Strings never cross documents, and are judged on the input, not on what is left.
 
+    Rows with the same id and text are one document and get the same result.  Different texts
+    that share an id are documents of their own, in the order of their SHA-256.  Rows without an id come
+    after all others, in the same order, and those with equal texts are one document.
+
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the removed byte ranges, ``end`` exclusive), ``kept`` (the
     remaining bytes, which may split a character) and ``kept_sha256``.
     """
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    digested = rows.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    texts = digested.groupBy("doc_id").agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
+    if texts.where(F.col("doc_id").isNull() | (F.col("least") != F.col("most"))).isEmpty():
+        return _remove_numbered(rows)
+    numbers = _numbered(digested)
+    same = digested["doc_id"].eqNullSafe(numbers["doc_id"]) & (digested["digest"] == numbers["digest"])
+    found = _remove_numbered(digested.join(numbers, same).select(F.col("number").alias("doc_id"), "text"))
+    names = numbers.select("number", F.col("doc_id").alias("id"))
+    columns = [F.col("id").alias("doc_id"), *found.columns[1:]]
+    return found.join(names, F.col("doc_id") == F.col("number")).select(*columns)
+
+
+def _remove_numbered(docs: DataFrame) -> DataFrame:
+    """:func:`remove_repeats` of documents that each have an id of their own."""
     # Both joins below read this selection; with the filter spelled out, Spark shuffles it once for both.
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("doc_id").isNotNull())
+    rows = docs.where(F.col("doc_id").isNotNull())
     samples = rows.mapInArrow(_samples, "code long, doc_id long")
     repeated = samples.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     of_document = (

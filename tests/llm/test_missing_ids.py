@@ -74,5 +74,14 @@ def test_benchmark_items_with_a_shared_or_missing_id_are_found(spark):
 
 def test_a_repeated_row_does_not_remove_itself(spark):
     docs = spark.createDataFrame([(4, LONG), (4, LONG), (5, LONG), (None, LONG)], "doc_id long, text string").repartition(4)
-    kept = sorted((r.doc_id, bytes(r.kept).decode()) for r in substring_dedup.remove_repeats(docs).collect())
-    assert kept == [(4, LONG), (4, LONG), (5, "")]
+    kept = Counter((r.doc_id, bytes(r.kept).decode()) for r in substring_dedup.remove_repeats(docs).collect())
+    assert kept == Counter([(4, LONG), (4, LONG), (5, ""), (None, "")])
+
+
+def test_passages_of_texts_with_a_shared_or_missing_id(spark):
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(7, LONG), (7, other), (9, f"{other}!"), (None, LONG), (None, "new"), (None, None), (1, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter((r.doc_id, bytes(r.kept).decode()) for r in substring_dedup.remove_repeats(docs).collect())
+    # The last string of 100 bytes of the ninth text is new, but all its bytes except the mark are covered by others.
+    assert kept == Counter([(7, LONG), (7, other), (9, "!"), (None, ""), (None, "new"), (None, ""), (1, "short")])
