@@ -69,9 +69,11 @@ def learned_anomaly_score(hourly: DataFrame) -> DataFrame:
     largest deviation.  A deviation counts in units of at least ``MIN_SPREAD`` of the mean,
     which gives a device that never varied a finite score.
     """
-    day_slot = Window.partitionBy("device_id", F.hour("hour_utc")).orderBy("hour_utc")
-    before = day_slot.rowsBetween(Window.unboundedPreceding, -1)
-    after = day_slot.rowsBetween(1, Window.unboundedFollowing)
+    slot = Window.partitionBy("device_id", F.hour("hour_utc"))
+    # Both frames grow from row to row; one that shrinks would be summed again for every row.
+    before, after = (
+        slot.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("hour_utc"), F.desc("hour_utc"))
+    )
     joined = hourly.withColumn("history_hours", F.count("*").over(before) + F.count("*").over(after))
     for c in SCORE_FEATURES:
         # Counts, means and variances of the days before and after, put together.
@@ -170,22 +172,13 @@ def fault_features(curated: DataFrame, hourly: DataFrame) -> DataFrame:
         F.count_if(F.col("state") == "FAULT").alias("fault_readings"),
         F.max_by(F.coalesce(F.col("state") == "FAULT", F.lit(False)).cast("double"), order).alias("last_fault"),
     )
-    nxt = faults.select(
-        "device_id",
-        (F.col("hour_utc") - F.expr("INTERVAL 1 HOUR")).alias("hour_utc"),
-        (F.col("fault_readings") > 0).cast("double").alias("label"),
-    )
-    prev = faults.select(
-        "device_id",
-        (F.col("hour_utc") + F.expr("INTERVAL 1 HOUR")).alias("hour_utc"),
-        F.col("fault_readings").alias("prev_fault_readings"),
-    )
+    hours = Window.partitionBy("device_id").orderBy("hour_utc")
+    step = F.expr("INTERVAL 1 HOUR")
+    before = F.when(F.lag("hour_utc").over(hours) + step == F.col("hour_utc"), F.lag("fault_readings").over(hours))
+    after = F.when(F.lead("hour_utc").over(hours) - step == F.col("hour_utc"), F.lead("fault_readings").over(hours))
+    faults = faults.select("*", before.alias("prev_fault_readings"), (after > 0).cast("double").alias("label"))
     base = hourly.select("device_id", "hour_utc", "samples_count", "value_avg", "value_max", "active_seconds")
-    feats = (
-        base.join(faults, ["device_id", "hour_utc"], "left")
-        .join(prev, ["device_id", "hour_utc"], "left")
-        .join(nxt, ["device_id", "hour_utc"], "left")
-    )
+    feats = base.join(faults, ["device_id", "hour_utc"], "left")
     return feats.select(
         "device_id",
         "hour_utc",

@@ -648,9 +648,13 @@ def late_data_restatement(curated: DataFrame, grace_hours: int = 2) -> DataFrame
     """
     arrival = parse_instant("ingested_at")
     cutoff = floor_hour("ts") + F.expr(f"INTERVAL {grace_hours} HOURS")
-    early_rows = curated.where(arrival <= cutoff)
-    final = metering.hourly_aggregates(curated)
-    early = metering.hourly_aggregates(early_rows).select(
+    in_time = F.coalesce(arrival <= cutoff, F.lit(False))
+    hour = Window.partitionBy("device_id", floor_hour("ts"))
+    # An hour without late readings has the same figures twice.
+    marked = curated.withColumn("_early", in_time).withColumn("_unchanged", F.min("_early").over(hour))
+    restated = marked.where(~F.col("_unchanged"))
+    final = metering.hourly_aggregates(restated)
+    early = metering.hourly_aggregates(restated.where("_early")).select(
         "device_id",
         "hour_utc",
         F.col("samples_count").alias("_e_samples"),

@@ -1,5 +1,6 @@
 """Model jobs: checked against brute-force computations and held-out data."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -84,3 +85,19 @@ def test_fault_risk_beats_chance_on_held_out_hours(spark):
     wins = sum(float((p > neg).sum()) + 0.5 * float((p == neg).sum()) for p in pos)
     auc = wins / (len(pos) * len(neg))
     assert auc > 0.5
+
+
+def test_fault_features_look_at_adjacent_hours_only(spark):
+    faults = {1: 2, 2: 0, 3: 1, 6: 1}  # nothing was sent at 4 and 5
+    readings = [
+        ("d", dt.datetime(2026, 3, 1, hour, minute), "b", minute, "FAULT" if minute < n else "IDLE")
+        for hour, n in faults.items()
+        for minute in range(3)
+    ]
+    curated = spark.createDataFrame(readings, "device_id string, ts timestamp, batch_id string, reading_pos int, state string")
+    hours = [("d", dt.datetime(2026, 3, 1, hour), 3, 1.0, 1.0, 0) for hour in faults]
+    hourly = spark.createDataFrame(
+        hours, "device_id string, hour_utc timestamp, samples_count long, value_avg double, value_max double, active_seconds long"
+    )
+    found = {r.hour_utc.hour: (r.prev_fault_readings, r.label) for r in models.fault_features(curated, hourly).collect()}
+    assert found == {1: (0.0, 0.0), 2: (2.0, 1.0), 3: (0.0, None), 6: (0.0, None)}
