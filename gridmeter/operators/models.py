@@ -6,6 +6,7 @@ fitting uses Spark ML estimators, which train on the distributed rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -192,9 +193,10 @@ def fault_risk_model(curated: DataFrame, hourly: DataFrame, train_share: float =
 
     The model trains on the earliest ``train_share`` of hours and scores every
     device-hour; ``split`` tells which rows were held out.  Hours whose next hour is
-    unknown are scored but not learned from; their ``fault_next_hour`` is null.
+    unknown are scored but not learned from; their ``fault_next_hour`` is null.  Fitting passes over the
+    features many times, so these are kept: one short row per device-hour, not the readings behind it.
     """
-    feats = fault_features(curated, hourly)
+    feats = fault_features(curated, hourly).persist(StorageLevel.MEMORY_AND_DISK)
     cut = feats.agg(F.percentile_approx(F.unix_seconds("hour_utc"), train_share, 1000)).scalar()
     labelled = feats.withColumn(
         "split", F.when(F.unix_seconds("hour_utc") <= cut, F.lit("train")).otherwise(F.lit("test"))

@@ -27,5 +27,5 @@ def device_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def fault_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Next-hour FAULT probability per device-hour."""
-    cur = curated(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    cur = curated(spark, folder)
     return models.fault_risk_model(cur, metering.hourly_aggregates(cur))

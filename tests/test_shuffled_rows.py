@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import support
 from builders import batch, batches_df, reading
-from gridmeter.operators import curation, quality
+from gridmeter.operators import curation, metering, models, quality
 from gridmeter.operators.changes import count_changes
 from gridmeter.plans import core
 from gridmeter.plans.refresh import SORT_KEYS, number_sorted_rows
@@ -25,6 +25,13 @@ def test_batches_without_copies_stay_in_their_tasks(spark):
     assert sorted(r["line_number"] for r in winners.collect()) == [*range(20), 31]
 
 
+def test_fault_model_keeps_device_hours_and_not_readings(spark):
+    cur = core.curated(spark, support.data_dir("sf0.001"))
+    scored = models.fault_risk_model(cur, metering.hourly_aggregates(cur))
+    plan = scored._jdf.queryExecution().withCachedData().toString()
+    assert "InMemoryRelation" in plan and "reading_pos" not in plan.split("InMemoryRelation")[1].split("]")[0]
+
+
 def test_rows_of_a_sorted_table_give_the_same_statistics_by_position(spark, tmp_path):
     cur = core.curated(spark, support.data_dir("sf0.001"))
     cur.orderBy(*[F.col(c).asc_nulls_last() for c in SORT_KEYS["readings_curated"]]).write.parquet(f"{tmp_path}/t")
