@@ -37,6 +37,9 @@ class BatchStore:
         """
         first = dedup_batches(arrivals.select(*schemas.BATCH_COLUMNS).where(F.col("batch_id").isNotNull()))
         first = first.withColumn("bucket", batch_bucket())
+        if self.store.read("batches") is None:
+            self.store.write("batches", number, first, by="bucket")
+            return self._added(number)
         stored = self._rows(before=number)
         if number:
             touched = [row["bucket"] for row in first.select("bucket").distinct().collect()]  # at most BUCKETS numbers
@@ -45,6 +48,9 @@ class BatchStore:
         known = stored.groupBy("batch_id").agg(F.min(place).alias("_stored"))
         better = F.col("_stored").isNull() | (place < F.col("_stored"))
         self.store.write("batches", number, first.join(known, "batch_id", "left").where(better).drop("_stored"), by="bucket")
+        return self._added(number)
+
+    def _added(self, number: int) -> DataFrame:
         return self._rows().where(F.col("epoch") == number).select(*schemas.BATCH_COLUMNS)
 
     def read(self, before: int | None = None) -> DataFrame:

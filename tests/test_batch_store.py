@@ -5,6 +5,7 @@ import json
 import support
 from builders import batch, batches_df, devices_df, rate_card_df, reading
 from gridmeter.operators import curation, metering
+from gridmeter.operators.curation import with_keys
 from gridmeter.plans import core, reports
 from gridmeter.sources import read_table
 from gridmeter.sources.landing import classify_lines, require_ids
@@ -76,3 +77,11 @@ def test_quarantine_and_counts_lie_beside_the_parsed_lines(spark, tmp_path):
         (1, "{", "malformed_json"), (2, "", "blank"), (3, texts[3], "missing_id"),
     ]
     assert tuple(written.read("line_counts").first()) == ("f1", 4, 1, 3)
+
+
+def test_rows_are_found_by_keys_with_nulls(spark):
+    rows = spark.createDataFrame([("a", 1), (None, 2), ("c", 3), ("a", 4)], "batch_id string, n int")
+    wanted = spark.createDataFrame([("a",), (None,), ("a",)], "batch_id string")
+    found = with_keys(rows, wanted)
+    assert sorted(r["n"] for r in found.collect()) == [1, 2, 4]
+    assert "BroadcastHashJoin [_bin" in found._jdf.queryExecution().executedPlan().toString()
