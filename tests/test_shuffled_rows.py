@@ -10,6 +10,7 @@ from gridmeter.operators import curation, metering, models, quality
 from gridmeter.operators.changes import count_changes
 from gridmeter.plans import core
 from gridmeter.plans.refresh import SORT_KEYS, number_sorted_rows
+from gridmeter.sources.landing import number_lines, read_placed_lines
 
 
 def _executed(df) -> str:
@@ -52,3 +53,8 @@ def test_changes_move_whole_rows_only_where_hashes_differ(spark):
     counts = count_changes(old, new, ["k", "n"])
     assert tuple(counts.first()) == (1, 1, 1, 2)
     assert "xxhash64" in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
+    (tmp_path / "one.ndjson").write_text("{}\n{}\n")
+    assert "SortMergeJoin" not in _executed(number_lines(read_placed_lines(spark, str(tmp_path))))
