@@ -287,3 +287,10 @@ def test_a_device_that_returns_to_a_site_starts_a_new_period(spark):
     rows = [batch(f"b{i}", [reading(f"2026-04-02T0{i}:00:00Z")], site=s, line=9 - i) for i, s in enumerate(moves)]
     periods = reports.device_site_timeline(curated_from(spark, rows, DEVICE))
     assert _rows(periods, "period", "site_id", "readings") == [(1, "site-1", 2), (2, "site-2", 1), (3, "site-1", 1)]
+
+
+def test_periods_begin_and_end_within_an_hour(spark):
+    moves = [("08:00", "site-1"), ("08:10", "site-2"), ("08:20", "site-1"), ("08:30", "site-1"), ("09:00", "site-1")]
+    rows = [batch(f"b{i}", [reading(f"2026-04-02T{at}:00Z")], site=s, line=i) for i, (at, s) in enumerate(moves)]
+    periods = reports.device_site_timeline(curated_from(spark, rows, DEVICE))
+    assert _rows(periods, "period", "site_id", "readings") == [(1, "site-1", 1), (2, "site-2", 1), (3, "site-1", 3)]

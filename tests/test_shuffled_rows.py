@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import support
 from builders import batch, batches_df, reading
-from gridmeter.operators import curation, metering, models, quality
+from gridmeter.operators import curation, metering, models, quality, reports
 from gridmeter.operators.changes import count_changes
 from gridmeter.plans import core
 from gridmeter.plans.refresh import SORT_KEYS, number_sorted_rows
@@ -58,3 +58,9 @@ def test_changes_move_whole_rows_only_where_hashes_differ(spark):
 def test_lines_are_numbered_where_they_are_read(spark, tmp_path):
     (tmp_path / "one.ndjson").write_text("{}\n{}\n")
     assert "SortMergeJoin" not in _executed(number_lines(read_placed_lines(spark, str(tmp_path))))
+
+
+def test_readings_of_devices_that_stay_are_not_put_in_order(spark, tmp_path):
+    core.curated(spark, support.data_dir("sf0.001")).withColumn("site_id", F.lit("site-1")).write.parquet(f"{tmp_path}/t")
+    final = _executed(reports.device_site_timeline(spark.read.parquet(f"{tmp_path}/t"))).split("Initial Plan")[0]
+    assert not [step for step in final.splitlines() if "Sort [" in step and "reading_pos" in step]
