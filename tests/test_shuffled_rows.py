@@ -10,7 +10,7 @@ from gridmeter.operators import curation, metering, models, quality, reports
 from gridmeter.operators.changes import count_changes
 from gridmeter.plans import core
 from gridmeter.plans.refresh import SORT_KEYS, number_sorted_rows
-from gridmeter.sources.landing import number_lines, read_placed_lines
+from gridmeter.sources.landing import classify_lines, number_lines, read_placed_lines
 
 
 def _executed(df) -> str:
@@ -64,3 +64,9 @@ def test_readings_of_devices_that_stay_are_not_put_in_order(spark, tmp_path):
     core.curated(spark, support.data_dir("sf0.001")).withColumn("site_id", F.lit("site-1")).write.parquet(f"{tmp_path}/t")
     final = _executed(reports.device_site_timeline(spark.read.parquet(f"{tmp_path}/t"))).split("Initial Plan")[0]
     assert not [step for step in final.splitlines() if "Sort [" in step and "reading_pos" in step]
+
+
+def test_lines_are_checked_and_parsed_once_each(spark, tmp_path):
+    (tmp_path / "one.ndjson").write_text('{"batch_id": "b1"}\n')
+    plan = _executed(classify_lines(read_placed_lines(spark, str(tmp_path))))
+    assert plan.count("from_json(") == 2
