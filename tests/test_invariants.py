@@ -18,6 +18,7 @@ def test_counter_identities(spark):
     t, winners, kept, dropped = _stages(spark)
     c = funnel.ingest_funnel(t.reading_batches, winners, t.devices).first()
     assert c["readings_kept"] == kept.count() and c["pre_commissioning_dropped"] == dropped.count()
+    assert c == funnel.ingest_funnel(t.reading_batches, winners, t.devices, kept).first()
     assert c["batches_total"] == c["batches_unique"] + c["batches_duplicate_discarded"]
     assert c["batches_unique"] == winners.count()
     # Registry duplicates can only add rows, never lose them.
