@@ -11,6 +11,7 @@ from gridmeter.operators.changes import count_changes
 from gridmeter.plans import core
 from gridmeter.plans.refresh import SORT_KEYS, number_sorted_rows
 from gridmeter.sources.landing import classify_lines, number_lines, read_placed_lines
+from gridmeter.streaming import TelemetryStream
 
 
 def _executed(df) -> str:
@@ -70,3 +71,10 @@ def test_lines_are_checked_and_parsed_once_each(spark, tmp_path):
     (tmp_path / "one.ndjson").write_text('{"batch_id": "b1"}\n')
     plan = _executed(classify_lines(read_placed_lines(spark, str(tmp_path))))
     assert plan.count("from_json(") == 2
+
+
+def test_readings_of_touched_hours_are_divided_once(spark):
+    cur = core.curated(spark, support.data_dir("sf0.001")).localCheckpoint()
+    touched = quality.observed_hours(cur).localCheckpoint().hint("merge")
+    final = _executed(metering.hourly_aggregates(TelemetryStream.of_hours(cur, touched))).split("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning") == 2
