@@ -78,3 +78,25 @@ def test_readings_of_touched_hours_are_divided_once(spark):
     touched = quality.observed_hours(cur).localCheckpoint().hint("merge")
     final = _executed(metering.hourly_aggregates(TelemetryStream.of_hours(cur, touched))).split("Initial Plan")[0]
     assert final.count("Exchange hashpartitioning") == 2
+
+
+def test_new_readings_are_stored_and_metered_after_one_shuffle(spark):
+    cur = TelemetryStream.by_hour(core.curated(spark, support.data_dir("sf0.001"))).persist()
+    cur.count()
+    hourly = metering.hourly_aggregates(cur)
+    final = _executed(hourly).split("Initial Plan")[0].split("InMemoryRelation")[0]
+    assert "Window" in final and "Exchange" not in final
+    exact = ["device_id", "hour_utc", "samples_count", "active_seconds"]
+    expected = core.hourly_aggregates(spark, support.data_dir("sf0.001")).select(*exact)
+    assert hourly.select(*exact).exceptAll(expected).count() == 0 == expected.exceptAll(hourly.select(*exact)).count()
+    cur.unpersist()
+
+
+def test_batches_with_new_ids_are_not_moved_to_look_them_up(spark):
+    rows = [batch(f"b{n}", [reading("2026-04-02T08:00:00Z")], line=n) for n in range(20)] + [batch(None, None, line=20)]
+    known = spark.createDataFrame([("b3",), ("b4",), ("a1",), (None,)], "batch_id string").hint("merge")
+    fresh = curation.dedup_batches(batches_df(spark, rows), known=known)
+    assert sorted(r["line_number"] for r in fresh.collect()) == [0, 1, 2, *range(5, 21)]
+    # Of the two parts, the one with ids that never came before has only the broadcast bins to meet.
+    first = fresh._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "Join LeftAnti" in first and "rightHint=(strategy=broadcast)" in first and "Window" not in first
